@@ -34,16 +34,27 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and checkpoints it, cutting its lineage; the cache is released."""
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def hop_distance(edges: DataFrame, start: str) -> DataFrame:
     """Breadth-first search: (code, hops) for every code reachable from ``start``.
 
-    ``start`` itself is returned with 0 hops. Rounds equal the largest distance found.
+    ``start`` itself is returned with 0 hops. Each round checkpoints only the new frontier;
+    the visited set is the union of the checkpointed frontiers, so no round recomputes an
+    earlier one. Rounds equal the largest distance found.
     """
     spark = _spark(edges)
     checkpoint_root(spark)
-    edges = edges.select("src", "dst").checkpoint()
-    visited = spark.createDataFrame([(start, 0)], "code string, hops int")
-    frontier = visited.select("code")
+    edges = _materialise(edges.select("src", "dst"))
+    frontier = spark.createDataFrame([(start, 0)], "code string, hops int")
+    levels = [frontier]
+    visited = frontier.select("code")
     hops = 0
     while True:
         hops += 1
@@ -51,13 +62,18 @@ def hop_distance(edges: DataFrame, start: str) -> DataFrame:
             frontier.join(edges, frontier["code"] == edges["src"])
             .select(F.col("dst").alias("code"))
             .distinct()
+            .join(visited, "code", "left_anti")
+            .withColumn("hops", F.lit(hops))
         )
-        new = reached.join(visited, "code", "left_anti").checkpoint()
-        if new.isEmpty():
+        frontier = _materialise(reached)
+        if frontier.isEmpty():
             break
-        visited = visited.unionByName(new.select("code", F.lit(hops).alias("hops"))).checkpoint()
-        frontier = new
-    return visited
+        levels.append(frontier)
+        visited = visited.unionByName(frontier.select("code"))
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,10 +84,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = _spark(edges)
     checkpoint_root(spark)
-    edges = edges.select("src", "dst").checkpoint()
-    labels = edges.select(F.col("src").alias("code")).distinct().withColumn(
-        "component", F.col("code")
-    ).checkpoint()
+    edges = _materialise(edges.select("src", "dst"))
+    labels = _materialise(
+        edges.select(F.col("src").alias("code")).distinct().withColumn("component", F.col("code"))
+    )
     while True:
         offered = (
             edges.join(labels, edges["src"] == labels["code"])
@@ -79,16 +95,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("code")
             .agg(F.min("offer").alias("offer"))
         )
-        updated = (
-            labels.join(offered, "code", "left")
-            .select(
+        updated = _materialise(
+            labels.join(offered, "code", "left").select(
                 "code",
                 F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias(
                     "component"
                 ),
-                (F.col("offer") < F.col("component")).alias("changed"),
+                F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
             )
-            .checkpoint()
         )
         labels = updated.select("code", "component")
         if updated.where(F.col("changed")).isEmpty():

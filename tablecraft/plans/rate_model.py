@@ -30,7 +30,7 @@ def _split_column(df: DataFrame):
     return F.when(F.pmod(h, F.lit(10)) < TRAIN_TENTHS, "train").otherwise("test")
 
 
-def _prepare(r: DataFrame) -> DataFrame:
+def prepare_features(r: DataFrame) -> DataFrame:
     cols = [F.coalesce(F.col(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL]
     cols += [F.col(c).cast("double").alias(c) for c in NUMERIC]
     cols += [F.col(TARGET)]
@@ -61,7 +61,7 @@ def build_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 def train(r: DataFrame, reg_param: float = 0.01) -> PipelineModel:
     """Fits the pipeline on the training share of rentals with a known daily rate."""
-    prepared = _prepare(r)
+    prepared = prepare_features(r)
     rows = prepared.where((F.col("split") == "train") & F.col(TARGET).isNotNull())
     rows = rows.withColumn("log_rate", F.log1p(F.greatest(F.col(TARGET), F.lit(0)).cast("double")))
     return build_pipeline(reg_param).fit(rows)
@@ -69,7 +69,7 @@ def train(r: DataFrame, reg_param: float = 0.01) -> PipelineModel:
 
 def score(model: PipelineModel, r: DataFrame) -> DataFrame:
     """Every rental with its split and predicted daily rate."""
-    scored = model.transform(_prepare(r))
+    scored = model.transform(prepare_features(r))
     return scored.select(
         *CATEGORICAL,
         *NUMERIC,
