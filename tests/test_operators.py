@@ -105,7 +105,7 @@ def _listings(spark):
 
 def test_outer_join_keeps_unmatched_on_both_sides(spark):
     joined = full_outer_join(_listings(spark), _states(spark), "state", "code")
-    got = sorted((r.id, r.code) for r in joined.collect())
+    got = sorted(((r.id, r.code) for r in joined.collect()), key=str)
     assert got == sorted([(1, "TX"), (2, "CA"), (3, None), (4, None), (5, None), (6, "CA"), (None, "NV")], key=str)
 
 
