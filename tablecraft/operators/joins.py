@@ -27,10 +27,32 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def full_outer_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Equi-join keeping both keys, all matched pairs and every unmatched row of either side."""
-    return left.join(right, left[left_key] == right[right_key], "full_outer")
+    """Equi-join keeping both keys, all matched pairs and every unmatched row of either side.
+
+    When ``right`` is a register of proven small size, the join never shuffles ``left``:
+    it is ``left`` left-joined to the broadcast register, plus the register rows whose key
+    no left row uses (found from the distinct left keys, combined map-side). A hot key on
+    the left therefore stays spread over the left's own partitions. Larger right sides use
+    Spark's shuffled full outer join. Column names of the two sides must not overlap.
+    """
+    overlap = set(left.columns) & set(right.columns)
+    if overlap:
+        raise ValueError(f"both sides carry columns {sorted(overlap)}")
+    if not is_bounded(right, max_broadcast_rows):
+        return left.join(right, left[left_key] == right[right_key], "full_outer")
+    register = F.broadcast(right)
+    matched = left.join(register, left[left_key] == register[right_key], "left")
+    used = left.select(F.col(left_key).alias("__used_key")).where(F.col("__used_key").isNotNull()).distinct()
+    unused = right.join(used, right[right_key] == used["__used_key"], "left_anti")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+    unmatched = unused.select(*padding, *right.columns)
+    return matched.unionByName(unmatched)
 
 
 def enrich_with_lookup(

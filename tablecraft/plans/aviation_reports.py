@@ -27,7 +27,6 @@ from tablecraft.operators import (
     first_by_largest,
     hop_distance,
     route_by_case,
-    sort_rows,
     sum_column,
     top_k,
     top_k_per_group,
@@ -88,7 +87,9 @@ def movement_log(m: DataFrame, start=FIRST_HALF_2022[0], end=FIRST_HALF_2022[1])
         "arrival_from",
         "passengers",
     )
-    return sort_rows(ordered, ["flight_date"], descending=True)
+    # A unique row tie-breaker lets the range partitioner split a day (or a run of copies)
+    # holding a large share of the rows over several sort tasks.
+    return ordered.orderBy(F.col("flight_date").desc_nulls_last(), F.monotonically_increasing_id())
 
 
 def departures(m: DataFrame) -> DataFrame:

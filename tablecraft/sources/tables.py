@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,18 +51,39 @@ def append_table(df: DataFrame, name: str, by_name: bool = True) -> None:
     df.write.insertInto(name, overwrite=False)
 
 
-def publish_table(df: DataFrame, name: str, root: str) -> str:
+def publish_table(
+    df: DataFrame,
+    name: str,
+    root: str,
+    partition_by: Sequence[str] = (),
+    writers_per_partition: int = 8,
+) -> str:
     """Replaces table ``name`` with the rows of ``df``, written as a new version under ``root``.
 
     Returns the folder of the new version. The table definition is switched only after the
-    new version is completely written.
+    new version is completely written. With ``partition_by`` the version is laid out in
+    folders by those columns, so filters on them skip whole folders; rows of one partition
+    value are spread over up to ``writers_per_partition`` write tasks by a hash of the row,
+    so a value holding a large share of the rows is not written by a single task.
     """
     _check_name(name)
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{name.replace('.', '/')}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(location)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_partition))
+        writer = df.repartition(*[F.col(c) for c in partition_by], spread).write.mode(
+            "errorifexists"
+        ).partitionBy(*partition_by)
+    writer.parquet(location)
     quoted = _quoted(name)
-    if spark.catalog.tableExists(name):
+    if partition_by:
+        # Partition folders are registered per table definition, so a partitioned table is
+        # defined afresh over the new version (a metadata-only step) and its folders listed.
+        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+        spark.catalog.createTable(name, path=location, source="parquet")
+        spark.catalog.recoverPartitions(name)
+    elif spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {quoted}")
     else:

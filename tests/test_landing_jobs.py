@@ -160,3 +160,17 @@ def test_daily_counts_stream_counts_late_lines(spark, work):
     start_daily_airport_counts(spark, landing, result, checkpoint).awaitTermination()
     got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in spark.read.parquet(result).collect()}
     assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}
+
+
+def test_partitioned_publish_prunes_and_replaces(spark, work, capsys):
+    spark.sql("CREATE DATABASE IF NOT EXISTS tablecraft_tests")
+    name = "tablecraft_tests.by_day"
+    days = spark.range(40).select(F.col("id"), F.expr("date_add(DATE'2022-01-01', CAST(id % 4 AS INT))").alias("day"))
+    publish_table(days, name, work, partition_by=("day",))
+    publish_table(days.where("id < 20"), name, work, partition_by=("day",))
+    table = spark.table(name)
+    assert table.count() == 20
+    picked = table.where("day = DATE'2022-01-02'")
+    assert picked.count() == 5
+    picked.explain()
+    assert "PartitionFilters: [isnotnull(day" in capsys.readouterr().out
