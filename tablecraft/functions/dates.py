@@ -29,7 +29,7 @@ def iso_date_text(c: str | Column, sep: str = "/") -> Column:
     """Rejoins the third, second and first ``sep``-separated parts with '-', unpadded.
 
     Missing parts are skipped, so text without separators comes back unchanged and NULL
-    gives ''. This is the text rewrite older loads applied before parsing dates.
+    gives ''. Some loaders apply this rewrite before parsing dates as year-month-day.
     """
     c = _col(c)
     return join_fields("-", split_field(c, sep, 2), split_field(c, sep, 1), split_field(c, sep, 0))

@@ -78,6 +78,10 @@ def quarantine_bad_movements(spark: SparkSession, tables: str) -> DataFrame:
     return aviation.quarantine_bad_movements(raw_movements(spark, tables))
 
 
+def movements_quality_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    return aviation.movements_quality_by_file(raw_movements(spark, tables))
+
+
 def dedupe_movements(spark: SparkSession, tables: str) -> DataFrame:
     return aviation.dedupe_movements(curate_movements(spark, tables))
 

@@ -226,6 +226,30 @@ def quarantine_bad_movements(raw: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
+def movements_quality_by_file(raw: DataFrame) -> DataFrame:
+    """Per landed report file: how many lines it holds, how many are domestic, and how many
+    domestic lines have an unreadable date or passenger count or a placeholder airline or
+    aircraft. Ranks landed files by dirt before their lines reach the reports."""
+    domestic = is_domestic()
+    bad_date = parse_day_first_date(empty_as_null("flight_date")).isNull()
+    bad_passengers = empty_as_null("passengers").isNotNull() & text_to_int("passengers").isNull()
+
+    def placeholder(c: str):
+        return F.col(c).isNull() | F.col(c).isin("", "0")
+
+    def domestic_count(cond, name: str):
+        return F.count(F.when(domestic & cond, 1)).alias(name)
+
+    return raw.groupBy("report_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(domestic, 1)).alias("domestic_lines"),
+        domestic_count(bad_date, "bad_date_lines"),
+        domestic_count(bad_passengers, "bad_passenger_lines"),
+        domestic_count(placeholder("airline"), "placeholder_airline_lines"),
+        domestic_count(placeholder("aircraft"), "placeholder_aircraft_lines"),
+    )
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 # Curated movements: the domestic lines, typed.
@@ -336,3 +360,22 @@ SELECT report_file, flight_date, passengers,
             WHEN bad_date THEN 'bad_date' ELSE 'bad_passengers' END AS reason
 FROM checked WHERE bad_date OR bad_passengers
 """
+
+MOVEMENTS_QUALITY_BY_FILE_SQL = f"""
+WITH checked AS (
+    SELECT report_file,
+           COALESCE(flight_scope IN ('Domestico', 'Doméstico'), false) AS domestic,
+           ({_DATE_RULE_SQL}) IS NULL AS bad_date,
+           (NULLIF(passengers, '') IS NOT NULL AND {_PASSENGER_RULE_SQL} IS NULL) AS bad_passengers,
+           (airline IS NULL OR airline IN ('', '0')) AS placeholder_airline,
+           (aircraft IS NULL OR aircraft IN ('', '0')) AS placeholder_aircraft
+    FROM flight_movements
+)
+SELECT report_file, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE domestic) AS domestic_lines,
+       COUNT(*) FILTER (WHERE domestic AND bad_date) AS bad_date_lines,
+       COUNT(*) FILTER (WHERE domestic AND bad_passengers) AS bad_passenger_lines,
+       COUNT(*) FILTER (WHERE domestic AND placeholder_airline) AS placeholder_airline_lines,
+       COUNT(*) FILTER (WHERE domestic AND placeholder_aircraft) AS placeholder_aircraft_lines
+FROM checked GROUP BY report_file
+"""

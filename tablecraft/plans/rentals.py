@@ -36,7 +36,7 @@ EXCLUDED_STATES = ("TX",)
 
 # Fuel labels counted as eco-friendly.
 ECO_FUELS = ("HYBRID", "ELECTRIC")
-# The eco fuel list as the original report spelt it; the misspelling matches nothing.
+# The eco fuel list with electric misspelt ('ELEECTRIC'); it matches no electric car.
 ECO_FUELS_AS_WRITTEN = ("HYBRID", "ELEECTRIC")
 
 ELECTRIC = "ELECTRIC"
@@ -134,7 +134,7 @@ def eco_rental_count(
 
 
 def eco_rental_count_as_written(r: DataFrame) -> DataFrame:
-    """The eco count with the fuel list as originally spelt, which misses electric cars."""
+    """The eco count with the misspelt fuel list, which leaves electric cars out."""
     return eco_rental_count(r, ECO_FUELS_AS_WRITTEN)
 
 

@@ -19,6 +19,7 @@ CASES = [
     (jobs.iso_date_text, aviation.ISO_DATE_TEXT_SQL),
     (jobs.quarantine_bad_movements, aviation.QUARANTINE_BAD_MOVEMENTS_SQL),
     (jobs.dedupe_movements, aviation.DEDUPE_MOVEMENTS_SQL),
+    (jobs.movements_quality_by_file, aviation.MOVEMENTS_QUALITY_BY_FILE_SQL),
     (jobs.departure_count, aviation_reports.DEPARTURE_COUNT_SQL),
     (jobs.airline_passengers, aviation_reports.AIRLINE_PASSENGERS_SQL),
     (jobs.movement_log, aviation_reports.MOVEMENT_LOG_SQL),
