@@ -1,6 +1,12 @@
 """Column expressions used by the operators and pipelines."""
 
-from tablecraft.functions.dates import hour_of_day, iso_date_text, month_start, parse_day_first_date
+from tablecraft.functions.dates import (
+    hour_of_day,
+    iso_date_text,
+    month_start,
+    parse_date,
+    parse_day_first_date,
+)
 from tablecraft.functions.numbers import (
     count_text_to_int,
     measure_text_to_float,
@@ -27,6 +33,7 @@ __all__ = [
     "measure_text_to_float",
     "month_start",
     "name_key",
+    "parse_date",
     "parse_day_first_date",
     "round_to_int",
     "split_field",

@@ -15,6 +15,11 @@ DAY_FIRST_FORMAT = "d/M/yyyy"
 CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 
 
+def parse_date(c: str | Column, fmt: str = DAY_FIRST_FORMAT) -> Column:
+    """Text to DATE with a datetime pattern; text that does not parse gives NULL."""
+    return F.try_to_date(_col(c), fmt)
+
+
 def parse_day_first_date(c: str | Column) -> Column:
     """Day-first text to DATE; anything that is not a real calendar date gives NULL.
 

@@ -28,6 +28,7 @@ from tablecraft.operators.joins import (
 )
 from tablecraft.operators.projections import (
     Field,
+    cast_columns,
     conform,
     drop_columns,
     drop_null_rows,
@@ -53,6 +54,7 @@ __all__ = [
     "avg_by",
     "bottom_k",
     "bounded_broadcast",
+    "cast_columns",
     "conform",
     "connected_components",
     "count_by",

@@ -10,6 +10,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.numbers import text_to_int
+
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Removes columns; unknown names are ignored."""
@@ -44,6 +46,22 @@ def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Casts the named columns, leaving the others and the column order as they are.
+
+    Casts never fail, with ANSI mode on or off: text that does not read as the target type
+    becomes NULL. Integer targets read text as a decimal number and truncate toward zero
+    ('12.7' gives 12, '1e2' gives 100); values outside the target type give NULL.
+    """
+    def convert(name: str, type_name: str) -> Column:
+        c = F.col(name)
+        if type_name in ("int", "integer") and df.schema[name].dataType.typeName() == "string":
+            return text_to_int(c).alias(name)
+        return c.try_cast(type_name).alias(name)
+
+    return df.select(*[convert(c, types[c]) if c in types else F.col(c) for c in df.columns])
+
+
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replaces NULL per column; a text column may take a text default such as '0'."""
     return df.fillna(dict(defaults))

@@ -19,7 +19,7 @@ from tablecraft.functions import (
     text_to_float,
     text_to_int,
 )
-from tablecraft.operators import Field, conform, count_copies, filter_in
+from tablecraft.operators import Field, conform, count_copies, filter_in, union_by_name
 
 # Columns of a landed movement report line, all text except the landing time.
 RAW_MOVEMENT_COLUMNS = [
@@ -132,14 +132,16 @@ def is_domestic(scope_col: str = "flight_scope"):
     return F.coalesce(F.col(scope_col).isin(*DOMESTIC_SCOPES), F.lit(False))
 
 
-def curate_movements(raw: DataFrame) -> DataFrame:
-    """Typed domestic movements from raw report lines.
+def curate_movements(*raw: DataFrame) -> DataFrame:
+    """Typed domestic movements from one or more extracts of raw report lines.
 
+    Several extracts are stacked by column name first (their column orders may differ).
     Keeps lines whose scope is exactly a domestic label, parses day-first dates (impossible
     dates become NULL, the line is kept), turns missing passengers into 0 and junk into NULL,
     reads empty text as NULL and conforms to the ten curated columns. Repeated lines stay.
     """
-    return conform(filter_in(raw, "flight_scope", DOMESTIC_SCOPES), MOVEMENT_FIELDS)
+    lines = union_by_name(*raw)
+    return conform(filter_in(lines, "flight_scope", DOMESTIC_SCOPES), MOVEMENT_FIELDS)
 
 
 def curate_airports(raw: DataFrame) -> DataFrame:

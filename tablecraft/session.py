@@ -2,12 +2,12 @@
 
 Jobs write intermediate tables and stream progress under the folder the cluster names in
 ``spark.checkpoint.dir``, which must be shared storage reachable from every executor.
-Only when that setting is absent (a laptop or a test run) is a private folder made and set.
+Only a local session (a laptop or a test run) without that setting gets a private folder;
+on a cluster an unset checkpoint folder is an error, never a machine-local folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="tablecraft-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -32,12 +34,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """The local file system path of a ``file:`` URI, or the path itself."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

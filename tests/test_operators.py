@@ -127,3 +127,26 @@ def test_lookup_join_is_broadcast_only_when_bounded(spark, capsys):
     assert is_bounded(dim, 2) and not is_bounded(dim, 1)
     unbounded = enrich_with_lookup(facts, dim, "k", "k", ["label"], max_broadcast_rows=1)
     assert unbounded.count() == 667
+
+
+def test_cast_columns_is_lenient_in_both_modes(spark):
+    from tablecraft.operators import cast_columns
+
+    df = spark.createDataFrame([("12.7", "x", "1.5"), ("n/a", "y", "junk"), (None, "z", " 2 ")], "a string, b string, c string")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        got = cast_columns(df, {"a": "int", "c": "float"})
+        assert got.columns == ["a", "b", "c"]
+        assert [tuple(r) for r in got.collect()] == [(12, "x", 1.5), (None, "y", None), (None, "z", 2.0)]
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_curation_stacks_extracts_by_name(spark):
+    from tablecraft.plans.aviation import RAW_MOVEMENT_COLUMNS, curate_movements
+
+    # Made-up report lines in two column orders.
+    line = dict(zip(RAW_MOVEMENT_COLUMNS, ["r", "2022-01-01 00:00:00", "5/1/2022", "10:00", "Regular", "Domestico", "Despegue", "AEP", "COR", "X", "A1", "7", "D"]))
+    first = spark.createDataFrame([tuple(line.values())], ", ".join(f"{c} string" for c in line))
+    second = first.select(*reversed(first.columns))
+    rows = curate_movements(first, second).collect()
+    assert len(rows) == 2 and all(r.passengers == 7 and r.airport == "AEP" for r in rows)
