@@ -6,6 +6,7 @@ from tablecraft.functions.dates import (
     month_start,
     parse_date,
     parse_day_first_date,
+    utc_date,
 )
 from tablecraft.functions.numbers import (
     count_text_to_int,
@@ -40,4 +41,5 @@ __all__ = [
     "strip_whitespace",
     "text_to_float",
     "text_to_int",
+    "utc_date",
 ]

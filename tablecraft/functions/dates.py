@@ -46,6 +46,11 @@ def hour_of_day(c: str | Column) -> Column:
     return F.when(c.rlike(CLOCK_PATTERN), F.substring(c, 1, 2).cast("int"))
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def month_start(c: str | Column) -> Column:
     """The first day of the date's month."""
     return F.trunc(_col(c), "month")

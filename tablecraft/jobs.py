@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.plans import aviation, aviation_reports, rentals
 from tablecraft.plans import rate_model
+from tablecraft.session import scratch_path
 from tablecraft.sources import read_table
 
 MOVEMENTS = "flight_movements"
@@ -74,8 +75,11 @@ def iso_date_text(spark: SparkSession, tables: str) -> DataFrame:
     return aviation.iso_date_texts(raw_movements(spark, tables))
 
 
-def quarantine_bad_movements(spark: SparkSession, tables: str) -> DataFrame:
-    return aviation.quarantine_bad_movements(raw_movements(spark, tables))
+def quarantine_bad_movements(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Writes the unreadable domestic lines, with reasons, to ``out`` (by default a new
+    folder under the shared checkpoint root) and returns the written table."""
+    target = out or scratch_path(spark, "quarantine")
+    return aviation.write_quarantine(raw_movements(spark, tables), target)
 
 
 def movements_quality_by_file(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tablecraft.functions import (
     parse_day_first_date,
     text_to_float,
     text_to_int,
+    utc_date,
 )
 from tablecraft.operators import Field, conform, count_copies, filter_in, union_by_name
 
@@ -168,7 +169,7 @@ def late_report_rows(raw: DataFrame, late_after_days: int = 35) -> DataFrame:
     """Per report file: lines, lines with a readable date, lines older than the threshold
     when the file landed, and the largest such lag in days."""
     flight_date = parse_day_first_date(empty_as_null(F.col("flight_date")))
-    landed_day = F.to_date(F.col("landed_at"))
+    landed_day = utc_date("landed_at")
     lag = F.datediff(landed_day, flight_date)
     return (
         raw.select("report_file", flight_date.alias("d"), lag.alias("lag"))
@@ -228,6 +229,13 @@ def quarantine_bad_movements(raw: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
+def write_quarantine(raw: DataFrame, path: str) -> DataFrame:
+    """Writes the quarantined lines with their reasons as a Parquet table at ``path`` (a new
+    folder) and returns the table as written, so reviewers and reruns read the same rows."""
+    quarantine_bad_movements(raw).write.mode("errorifexists").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def movements_quality_by_file(raw: DataFrame) -> DataFrame:
     """Per landed report file: how many lines it holds, how many are domestic, and how many
     domestic lines have an unreadable date or passenger count or a placeholder airline or

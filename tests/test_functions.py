@@ -144,3 +144,17 @@ def test_name_key_ignores_case_accents_and_punctuation(spark):
 def test_domestic_labels_are_precomposed():
     assert all(unicodedata.is_normalized("NFC", label) for label in DOMESTIC_SCOPES)
     assert "Doméstico" in DOMESTIC_SCOPES
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from tablecraft.functions import utc_date
+
+    df = spark.createDataFrame([("2022-01-01 23:30:00+00:00",), ("2022-01-02 00:30:00+00:00",)], "t string")
+    df = df.select(F.col("t").cast("timestamp").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Argentina/Buenos_Aires", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(utc_date("t")).collect()] == [dt.date(2022, 1, 1), dt.date(2022, 1, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -174,3 +174,14 @@ def test_partitioned_publish_prunes_and_replaces(spark, work, capsys):
     assert picked.count() == 5
     picked.explain()
     assert "PartitionFilters: [isnotnull(day" in capsys.readouterr().out
+
+
+def test_quarantine_is_written_as_a_table(spark, work):
+    from tablecraft.sources import text_schema as schema_of
+
+    rows = [tuple(line.split(";")) for line in LINES_A]
+    raw = spark.createDataFrame(rows, schema_of(aviation.RAW_MOVEMENT_COLUMNS))
+    target = os.path.join(work, "quarantine")
+    written = aviation.write_quarantine(raw, target)
+    assert [tuple(r) for r in written.collect()] == [("r1.csv", "31/02/2022", "n/a", "bad_date_and_passengers")]
+    assert spark.read.parquet(target).count() == 1
