@@ -79,8 +79,11 @@ def hop_distance(edges: DataFrame, start: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(code, component, component_size): each code labelled by the smallest code it connects to.
 
-    Min-label propagation: every round each code takes the smallest label among itself and
-    its neighbours; it stops when no label changes. Rounds grow with the network diameter.
+    Min-label propagation with pointer jumping: every round each code takes the smallest of
+    its own label, its neighbours' labels and the label of the code its label names. Labels
+    only ever name codes of the same network and only decrease, and the round count grows
+    with the logarithm of the network diameter rather than the diameter itself. It stops
+    when no label changes.
     """
     spark = _spark(edges)
     checkpoint_root(spark)
@@ -95,17 +98,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("code")
             .agg(F.min("offer").alias("offer"))
         )
+        propagated = labels.join(offered, "code", "left").select(
+            "code",
+            F.col("component").alias("previous"),
+            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("label"),
+        )
+        hops = labels.select(F.col("code").alias("label"), F.col("component").alias("jump"))
         updated = _materialise(
-            labels.join(offered, "code", "left").select(
+            propagated.join(hops, "label", "left").select(
                 "code",
-                F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias(
-                    "component"
-                ),
-                F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
+                F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("component"),
+                "previous",
             )
         )
         labels = updated.select("code", "component")
-        if updated.where(F.col("changed")).isEmpty():
+        if updated.where(F.col("component") < F.col("previous")).isEmpty():
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("component_size"))
     return labels.join(sizes, "component").select("code", "component", "component_size")
