@@ -65,9 +65,12 @@ def hop_distance(edges: DataFrame, start: str) -> DataFrame:
             .join(visited, "code", "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        frontier = _materialise(reached)
-        if frontier.isEmpty():
+        cached = reached.persist()
+        if cached.isEmpty():
+            cached.unpersist()
             break
+        frontier = cached.checkpoint(eager=True)
+        cached.unpersist()
         levels.append(frontier)
         visited = visited.unionByName(frontier.select("code"))
     result = levels[0]

@@ -17,6 +17,7 @@ from tablecraft.functions import hour_of_day, month_start, name_key
 from tablecraft.operators import (
     approx_distinct_count,
     approx_quantile,
+    bounded_broadcast,
     connected_components,
     count_rows,
     drop_placeholders,
@@ -281,7 +282,7 @@ def orphan_airport_codes(m: DataFrame, airports: DataFrame) -> DataFrame:
         F.explode(F.array(F.col("airport"), F.col("other_airport"))).alias("code")
     ).where(F.col("code").isNotNull())
     used = ends.groupBy("code").agg(F.count(F.lit(1)).alias("movements"))
-    known = airports.select(F.col("airport").alias("code"))
+    known = bounded_broadcast(airports.select(F.col("airport").alias("code")))
     return used.join(known, "code", "left_anti")
 
 

@@ -19,6 +19,7 @@ from tablecraft.operators import (
     approx_quantile,
     avg_by,
     bottom_k,
+    bounded_broadcast,
     conform,
     count_by,
     count_rows,
@@ -104,7 +105,7 @@ def unmatched_listing_states(listings: DataFrame, states: DataFrame) -> DataFram
     """Rated listings per state code that matches no register state (NULL included)."""
     rated = listings.where(F.col("rating").isNotNull())
     per_code = rated.groupBy("location_state").agg(F.count(F.lit(1)).alias("listings"))
-    known = states.select(F.col("state_code").alias("location_state"))
+    known = bounded_broadcast(states.select(F.col("state_code").alias("location_state")))
     return per_code.join(known, "location_state", "left_anti")
 
 
