@@ -191,6 +191,14 @@ def airline_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     return aviation_reports.airline_name_variants(curate_movements(spark, tables))
 
 
+def flight_class_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    return aviation_reports.flight_class_monthly(curate_movements(spark, tables))
+
+
+def route_monthly_balance(spark: SparkSession, tables: str) -> DataFrame:
+    return aviation_reports.route_monthly_balance(curate_movements(spark, tables))
+
+
 # Rentals: joins and audits of raw listings.
 
 
@@ -276,3 +284,8 @@ def daily_rate_quantiles_by_state(spark: SparkSession, tables: str) -> DataFrame
 def daily_rate_model(spark: SparkSession, tables: str) -> DataFrame:
     """Trains the daily-rate model on most listings and scores every curated rental."""
     return rate_model.train_and_score(curate_rentals(spark, tables))
+
+
+def daily_rate_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out mean absolute error of the daily-rate model next to a median baseline."""
+    return rate_model.held_out_error(rate_model.train_and_score(curate_rentals(spark, tables)))

@@ -304,6 +304,51 @@ def airline_name_variants(m: DataFrame) -> DataFrame:
     return grouped.where(F.col("spellings") >= 2)
 
 
+def flight_class_monthly(m: DataFrame) -> DataFrame:
+    """Movements and passengers per flight class (as spelt, NULL a group) and month, dated
+    movements only; passengers skip NULLs and are NULL when all are."""
+    dated = m.where(F.col("flight_date").isNotNull())
+    return dated.groupBy("flight_class", month_start("flight_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum("passengers").alias("passengers"),
+    )
+
+
+def route_monthly_balance(m: DataFrame) -> DataFrame:
+    """Per directed route (origin, destination) and month: take-offs the origin reported
+    towards the destination, landings the destination reported from the origin, and their
+    difference. A gap shows two airfields reporting the same traffic inconsistently.
+
+    Each side is aggregated to route and month before the two meet, so the join sees one
+    row per route and month, never movement rows.
+    """
+    dated = m.where(
+        F.col("flight_date").isNotNull() & F.col("airport").isNotNull() & F.col("other_airport").isNotNull()
+    )
+    month = month_start("flight_date").alias("month")
+    take_offs = (
+        filter_equals(dated, "movement_type", TAKE_OFF)
+        .groupBy(F.col("airport").alias("origin"), F.col("other_airport").alias("destination"), month)
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    landings = (
+        filter_equals(dated, "movement_type", LANDING)
+        .groupBy(F.col("other_airport").alias("origin"), F.col("airport").alias("destination"), month)
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    both = take_offs.join(landings, ["origin", "destination", "month"], "full_outer")
+    departures = F.coalesce(F.col("departures"), F.lit(0))
+    arrivals = F.coalesce(F.col("arrivals"), F.lit(0))
+    return both.select(
+        "origin",
+        "destination",
+        "month",
+        departures.alias("departures"),
+        arrivals.alias("arrivals"),
+        (departures - arrivals).alias("gap"),
+    )
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 DEPARTURE_COUNT_SQL = with_curated("""
@@ -493,3 +538,27 @@ AIRLINE_NAME_VARIANTS_SQL = with_curated("""
 SELECT name_key, CAST(COUNT(*) AS INTEGER) AS spellings, CAST(SUM(movements) AS BIGINT) AS movements
 FROM keyed GROUP BY name_key HAVING COUNT(*) >= 2
 """)
+
+FLIGHT_CLASS_MONTHLY_SQL = with_curated("""
+SELECT flight_class, CAST(date_trunc('month', flight_date) AS DATE) AS month,
+       COUNT(*) AS movements, CAST(SUM(passengers) AS BIGINT) AS passengers
+FROM movements WHERE flight_date IS NOT NULL GROUP BY ALL
+""")
+
+ROUTE_MONTHLY_BALANCE_SQL = with_curated("""
+, dated AS (
+    SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM movements
+    WHERE flight_date IS NOT NULL AND airport IS NOT NULL AND other_airport IS NOT NULL
+), take_offs AS (
+    SELECT airport AS origin, other_airport AS destination, month, COUNT(*) AS departures
+    FROM dated WHERE movement_type = 'Despegue' GROUP BY ALL
+), landings AS (
+    SELECT other_airport AS origin, airport AS destination, month, COUNT(*) AS arrivals
+    FROM dated WHERE movement_type = 'Aterrizaje' GROUP BY ALL
+)
+SELECT COALESCE(t.origin, l.origin) AS origin, COALESCE(t.destination, l.destination) AS destination,
+       COALESCE(t.month, l.month) AS month, COALESCE(departures, 0) AS departures,
+       COALESCE(arrivals, 0) AS arrivals, COALESCE(departures, 0) - COALESCE(arrivals, 0) AS gap
+FROM take_offs t FULL OUTER JOIN landings l
+  ON t.origin = l.origin AND t.destination = l.destination AND t.month = l.month
+""")

@@ -62,3 +62,9 @@ def test_split_is_reproducible(spark):
     first = sorted(r.split for r in rate_model.prepare_features(rentals).collect())
     second = sorted(r.split for r in rate_model.prepare_features(rentals).collect())
     assert first == second
+
+
+def test_accuracy_job_reports_one_row(spark):
+    rows = jobs.daily_rate_model_accuracy(spark, tables_dir("sf0.001")).collect()
+    assert len(rows) == 1 and rows[0].test_rows > 0
+    assert rows[0].model_mae >= 0 and rows[0].median_mae >= 0
