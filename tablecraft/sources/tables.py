@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,30 +50,22 @@ def append_table(df: DataFrame, name: str, by_name: bool = True) -> None:
     df.write.insertInto(name, overwrite=False)
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
-    root: str,
-    partition_by: Sequence[str] = (),
-    writers_per_partition: int = 8,
-) -> str:
+def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[str] = ()) -> str:
     """Replaces table ``name`` with the rows of ``df``, written as a new version under ``root``.
 
     Returns the folder of the new version. The table definition is switched only after the
     new version is completely written. With ``partition_by`` the version is laid out in
-    folders by those columns, so filters on them skip whole folders; rows of one partition
-    value are spread over up to ``writers_per_partition`` write tasks by a hash of the row,
-    so a value holding a large share of the rows is not written by a single task.
+    folders by those columns, so filters on them skip whole folders. The rows are
+    rebalanced by those columns first: adaptive execution splits a partition value holding
+    a large share of the rows over several write tasks and merges small ones, so files
+    come out near the advisory partition size at any scale.
     """
     _check_name(name)
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{name.replace('.', '/')}/version={uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_partition))
-        writer = df.repartition(*[F.col(c) for c in partition_by], spread).write.mode(
-            "errorifexists"
-        ).partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(location)
     quoted = _quoted(name)
     if partition_by:
