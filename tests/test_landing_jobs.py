@@ -185,3 +185,18 @@ def test_quarantine_is_written_as_a_table(spark, work):
     written = aviation.write_quarantine(raw, target)
     assert [tuple(r) for r in written.collect()] == [("r1.csv", "31/02/2022", "n/a", "bad_date_and_passengers")]
     assert spark.read.parquet(target).count() == 1
+
+
+def test_ingest_stopped_midway_loads_each_file_once(spark, work):
+    landing, table, checkpoint = (os.path.join(work, p) for p in ("landing", "raw", "ckpt"))
+    _write(landing, "r1.csv", LINES_A, mtime=1_700_000_000)
+    _write(landing, "r2.csv", LINES_B, mtime=1_700_000_100)
+    first = ingest_new_files(spark, landing, table, checkpoint, max_files_per_trigger=1, available_now=False, interval="1 second")
+    for _ in range(240):
+        progress = first.lastProgress
+        if progress is not None and progress["numInputRows"] > 0:
+            break
+        first.awaitTermination(0.5)
+    first.stop()
+    ingest_new_files(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert dict(loaded_files(spark, table).collect()) == {"r1.csv": 4, "r2.csv": 2}
