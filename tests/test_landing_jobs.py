@@ -200,3 +200,13 @@ def test_ingest_stopped_midway_loads_each_file_once(spark, work):
     first.stop()
     ingest_new_files(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert dict(loaded_files(spark, table).collect()) == {"r1.csv": 4, "r2.csv": 2}
+
+
+def test_ingest_takes_a_late_file_with_an_old_timestamp(spark, work):
+    landing, table, checkpoint = (os.path.join(work, p) for p in ("landing", "raw", "ckpt"))
+    _write(landing, "r2.csv", LINES_B, mtime=1_700_000_000)
+    ingest_new_files(spark, landing, table, checkpoint).awaitTermination()
+    # A report delivered late, keeping a timestamp 30 days older than the file already loaded.
+    _write(landing, "r1.csv", LINES_A, mtime=1_700_000_000 - 30 * 86400)
+    ingest_new_files(spark, landing, table, checkpoint).awaitTermination()
+    assert dict(loaded_files(spark, table).collect()) == {"r1.csv": 4, "r2.csv": 2}
