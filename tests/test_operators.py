@@ -150,3 +150,55 @@ def test_curation_stacks_extracts_by_name(spark):
     second = first.select(*reversed(first.columns))
     rows = curate_movements(first, second).collect()
     assert len(rows) == 2 and all(r.passengers == 7 and r.airport == "AEP" for r in rows)
+
+
+def test_small_projection_operators(spark):
+    from tablecraft.operators import (
+        drop_columns,
+        drop_null_rows,
+        fill_nulls,
+        rename_columns,
+        route_by_case,
+        select_columns,
+    )
+
+    df = spark.createDataFrame([("a", None, 1.5), (None, 2, None)], "s string, n int, f float")
+    assert drop_columns(df, ["n", "missing"]).columns == ["s", "f"]
+    assert rename_columns(df, {"s": "text", "missing": "x"}).columns == ["text", "n", "f"]
+    assert select_columns(df, ["f", "s"]).columns == ["f", "s"]
+    filled = fill_nulls(df, {"s": "0", "n": 0, "f": 0.0}).collect()
+    assert sorted(tuple(r) for r in filled) == [("0", 2, 0.0), ("a", 0, 1.5)]
+    assert drop_null_rows(df, ["s"]).count() == 1
+    routed = route_by_case(
+        spark.createDataFrame([("T", "x", "y"), ("L", "x", "y"), (None, "x", "y")], "k string, a string, b string"),
+        "k",
+        {"T": {"t_a": "a"}, "L": {"l_b": "b"}},
+        keep=["k"],
+    )
+    assert sorted((tuple(r) for r in routed.collect()), key=str) == sorted(
+        [("T", "x", None), ("L", None, "y"), (None, None, None)], key=str
+    )
+
+
+def test_small_aggregate_operators(spark):
+    from tablecraft.operators import (
+        avg_by,
+        count_by,
+        count_rows,
+        distinct_values,
+        filter_numeric_range,
+        sum_by,
+        sum_column,
+    )
+
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 3), ("b", 5), ("b", 5)], "k string, v int")
+    assert count_rows(df).collect()[0].rows == 5
+    assert count_rows(df.where("false")).collect()[0].rows == 0
+    assert sum_column(df, "v").collect()[0].v == 14
+    assert sum_column(df.where("false"), "v").collect()[0].v is None
+    assert {r.k: r.rows for r in count_by(df, ["k"]).collect()} == {"a": 2, None: 1, "b": 2}
+    assert {r.k: r.v for r in sum_by(df, ["k"], "v").collect()} == {"a": 1, None: 3, "b": 10}
+    assert {r.k: r.v for r in avg_by(df, ["k"], "v").collect()} == {"a": 1.0, None: 3.0, "b": 5.0}
+    assert sorted(distinct_values(df, ["k"]).collect(), key=str) == sorted([("a",), (None,), ("b",)], key=str)
+    assert sorted(r.v for r in filter_numeric_range(df, "v", 2, 4).collect()) == [3]
+    assert sorted(r.v for r in filter_numeric_range(df, "v", low=4).collect()) == [5, 5]
