@@ -199,6 +199,10 @@ def route_monthly_balance(spark: SparkSession, tables: str) -> DataFrame:
     return aviation_reports.route_monthly_balance(curate_movements(spark, tables))
 
 
+def airline_route_share(spark: SparkSession, tables: str) -> DataFrame:
+    return aviation_reports.airline_route_share(curate_movements(spark, tables))
+
+
 # Rentals: joins and audits of raw listings.
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import hour_of_day, month_start, name_key
@@ -349,6 +349,29 @@ def route_monthly_balance(m: DataFrame) -> DataFrame:
     )
 
 
+def airline_route_share(m: DataFrame) -> DataFrame:
+    """Each airline's share of take-offs per directed route and month.
+
+    Over dated take-offs with both ends and a real airline name. Counts are aggregated to
+    (route, month, airline) first; the route total is a window over those few rows, so no
+    group of movement rows is ever gathered in one place.
+    """
+    rows = drop_placeholders(
+        filter_equals(m, "movement_type", TAKE_OFF).where(
+            F.col("flight_date").isNotNull() & F.col("airport").isNotNull() & F.col("other_airport").isNotNull()
+        ),
+        "airline",
+    )
+    counts = rows.groupBy(
+        F.col("airport").alias("origin"),
+        F.col("other_airport").alias("destination"),
+        month_start("flight_date").alias("month"),
+        "airline",
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    route = Window.partitionBy("origin", "destination", "month")
+    return counts.withColumn("share", F.col("departures") / F.sum("departures").over(route))
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 DEPARTURE_COUNT_SQL = with_curated("""
@@ -562,3 +585,16 @@ SELECT COALESCE(t.origin, l.origin) AS origin, COALESCE(t.destination, l.destina
 FROM take_offs t FULL OUTER JOIN landings l
   ON t.origin = l.origin AND t.destination = l.destination AND t.month = l.month
 """)
+
+AIRLINE_ROUTE_SHARE_SQL = with_curated("""
+, counts AS (
+    SELECT airport AS origin, other_airport AS destination,
+           CAST(date_trunc('month', flight_date) AS DATE) AS month, airline, COUNT(*) AS departures
+    FROM movements
+    WHERE movement_type = 'Despegue' AND flight_date IS NOT NULL AND airport IS NOT NULL
+      AND other_airport IS NOT NULL AND airline IS NOT NULL AND airline NOT IN ('', '0')
+    GROUP BY ALL
+)
+SELECT *, departures / SUM(departures) OVER (PARTITION BY origin, destination, month) AS share
+FROM counts
+""")
