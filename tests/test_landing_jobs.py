@@ -210,3 +210,20 @@ def test_ingest_takes_a_late_file_with_an_old_timestamp(spark, work):
     _write(landing, "r1.csv", LINES_A, mtime=1_700_000_000 - 30 * 86400)
     ingest_new_files(spark, landing, table, checkpoint).awaitTermination()
     assert dict(loaded_files(spark, table).collect()) == {"r1.csv": 4, "r2.csv": 2}
+
+
+def test_reports_over_the_published_table_prune_dates(spark, work, capsys):
+    from helpers import tables_dir
+    from tablecraft import jobs
+    from tablecraft.plans import aviation_reports
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS tablecraft_tests")
+    name = "tablecraft_tests.curated_movements"
+    curated = jobs.curate_movements(spark, tables_dir("sf0.001"))
+    publish_table(curated, name, work, partition_by=("flight_date",))
+    table = spark.table(name)
+    assert table.count() == curated.count()
+    report = aviation_reports.departure_count(table)
+    assert report.collect() == aviation_reports.departure_count(curated).collect()
+    report.explain()
+    assert "PartitionFilters: [isnotnull(flight_date" in capsys.readouterr().out
