@@ -69,10 +69,17 @@ def test_read_csv_strings_keeps_quotes_and_text(spark, work):
 
 
 def test_read_csv_inferred_types_columns(spark, work):
-    path = _write(work, "s.csv", ['TX;01;"{""a"": ""b;c""}";2.5', "CA;2;x;"], header="code;num;shape;ratio")
+    path = _write(
+        work,
+        "s.csv",
+        ['TX;01;"{""a"": ""b;c""}";2.5;true;2022-01-05;9000000000', "CA;2;x;;false;2022-02-01;1"],
+        header="code;num;shape;ratio;flag;day;big",
+    )
     df = read_csv_inferred(spark, path, ";")
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "string", "double"]
-    assert sorted(tuple(r) for r in df.collect())[1] == ("TX", 1, '{"a": "b;c"}', 2.5)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "string", "int", "string", "double", "string", "string", "bigint"
+    ]
+    assert sorted(tuple(r) for r in df.collect())[1] == ("TX", 1, '{"a": "b;c"}', 2.5, "true", "2022-01-05", 9000000000)
 
 
 def test_declared_read_rejects_a_header_that_does_not_match(spark, work):
