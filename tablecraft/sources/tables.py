@@ -70,7 +70,9 @@ def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[st
     quoted = _quoted(name)
     if partition_by:
         # Partition folders are registered per table definition, so a partitioned table is
-        # defined afresh over the new version (a metadata-only step) and its folders listed.
+        # defined afresh over the new version (metadata-only steps) and its folders listed.
+        # A crash between dropping and defining leaves the name undefined until the next
+        # run; both versions' files stay on storage either way.
         spark.sql(f"DROP TABLE IF EXISTS {quoted}")
         spark.catalog.createTable(name, path=location, source="parquet")
         spark.catalog.recoverPartitions(name)
