@@ -203,6 +203,10 @@ def airline_route_share(spark: SparkSession, tables: str) -> DataFrame:
     return aviation_reports.airline_route_share(curate_movements(spark, tables))
 
 
+def airport_monthly_growth(spark: SparkSession, tables: str) -> DataFrame:
+    return aviation_reports.airport_monthly_growth(curate_movements(spark, tables))
+
+
 # Rentals: joins and audits of raw listings.
 
 

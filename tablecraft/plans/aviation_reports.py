@@ -372,6 +372,30 @@ def airline_route_share(m: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("departures") / F.sum("departures").over(route))
 
 
+def airport_monthly_growth(m: DataFrame) -> DataFrame:
+    """Per airport and month: movements and passengers, and the same figures a year
+    earlier (NULL when the airport reported nothing that month) with the change.
+
+    Monthly figures are aggregated first; the year-earlier figures come from joining that
+    small aggregate to itself shifted by twelve months, never from movement rows.
+    """
+    dated = m.where(F.col("flight_date").isNotNull() & F.col("airport").isNotNull())
+    monthly = dated.groupBy("airport", month_start("flight_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum("passengers").alias("passengers"),
+    )
+    year_before = monthly.select(
+        "airport",
+        F.add_months("month", 12).alias("month"),
+        F.col("movements").alias("movements_year_before"),
+        F.col("passengers").alias("passengers_year_before"),
+    )
+    joined = monthly.join(year_before, ["airport", "month"], "left")
+    return joined.withColumn(
+        "movement_change", F.col("movements") - F.col("movements_year_before")
+    ).withColumn("passenger_change", F.col("passengers") - F.col("passengers_year_before"))
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 DEPARTURE_COUNT_SQL = with_curated("""
@@ -598,3 +622,16 @@ AIRLINE_ROUTE_SHARE_SQL = with_curated("""
 SELECT *, departures / SUM(departures) OVER (PARTITION BY origin, destination, month) AS share
 FROM counts
 """)
+
+AIRPORT_MONTHLY_GROWTH_SQL = with_curated("""
+, monthly AS (
+    SELECT airport, CAST(date_trunc('month', flight_date) AS DATE) AS month,
+           COUNT(*) AS movements, CAST(SUM(passengers) AS BIGINT) AS passengers
+    FROM movements WHERE flight_date IS NOT NULL AND airport IS NOT NULL GROUP BY ALL
+)
+SELECT m.airport, m.month, m.movements, m.passengers,
+       p.movements AS movements_year_before, p.passengers AS passengers_year_before,
+       m.movements - p.movements AS movement_change, m.passengers - p.passengers AS passenger_change
+FROM monthly m LEFT JOIN monthly p
+  ON m.airport = p.airport AND m.month = CAST(p.month + INTERVAL 12 MONTH AS DATE)
+""")

@@ -44,6 +44,7 @@ CASES = [
     (jobs.flight_class_monthly, aviation_reports.FLIGHT_CLASS_MONTHLY_SQL),
     (jobs.route_monthly_balance, aviation_reports.ROUTE_MONTHLY_BALANCE_SQL),
     (jobs.airline_route_share, aviation_reports.AIRLINE_ROUTE_SHARE_SQL),
+    (jobs.airport_monthly_growth, aviation_reports.AIRPORT_MONTHLY_GROWTH_SQL),
     (jobs.enrich_listings_with_states, rentals.ENRICH_LISTINGS_WITH_STATES_SQL),
     (jobs.rentals_states_outer_join, rentals.RENTALS_STATES_OUTER_JOIN_SQL),
     (jobs.unmatched_listing_states, rentals.UNMATCHED_LISTING_STATES_SQL),
