@@ -20,6 +20,7 @@ def text_to_int(c: str | Column) -> Column:
 
     Surrounding white space is ignored. Non-numbers and values outside INT give NULL.
     Going through a wide decimal keeps '12.7' (12) and '1e2' (100), which a direct cast loses.
+    A fraction longer than 18 decimal places is rounded to 18 places before truncating.
     """
     return strip_whitespace(c).try_cast(_WIDE_DECIMAL).try_cast("int")
 
