@@ -277,6 +277,10 @@ def owner_fleet_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.owner_fleet_sizes(curate_rentals(spark, tables))
 
 
+def owner_state_concentration(spark: SparkSession, tables: str) -> DataFrame:
+    return rentals.owner_state_concentration(curate_rentals(spark, tables))
+
+
 def city_namesakes(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.city_namesakes(curate_rentals(spark, tables))
 

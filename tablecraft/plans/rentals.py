@@ -217,6 +217,31 @@ def daily_rate_quantiles_by_state(r: DataFrame) -> DataFrame:
 
 
 
+def owner_state_concentration(r: DataFrame) -> DataFrame:
+    """Per owner: vehicles, states covered, the state holding most of them (smallest name on
+    a tie) and its share, telling fleets spread over the country from local owners.
+
+    Counts per (owner, state) come first, combined map-side, so a large fleet owner costs
+    one partial row per state and partition; the second step works on those counts only.
+    """
+    per_state = r.where(F.col("state_name").isNotNull()).groupBy("owner_id", "state_name").agg(
+        F.count(F.lit(1)).alias("vehicles")
+    )
+    per_owner = per_state.groupBy("owner_id").agg(
+        F.sum("vehicles").alias("vehicles"),
+        F.count(F.lit(1)).cast("int").alias("states"),
+        F.max("vehicles").alias("top_vehicles"),
+        F.min_by("state_name", F.struct(-F.col("vehicles"), F.col("state_name"))).alias("top_state"),
+    )
+    return per_owner.select(
+        "owner_id",
+        "vehicles",
+        "states",
+        "top_state",
+        (F.col("top_vehicles") / F.col("vehicles")).alias("top_state_share"),
+    )
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 # Curated rentals: rated listings in a known state other than Texas.
@@ -321,3 +346,14 @@ FROM rentals WHERE city IS NOT NULL GROUP BY city HAVING COUNT(DISTINCT state_na
 RATING_DISTRIBUTION_SQL = with_rentals(
     "SELECT fuel_type, rating, COUNT(*) AS rentals FROM rentals GROUP BY fuel_type, rating"
 )
+
+OWNER_STATE_CONCENTRATION_SQL = with_rentals("""
+, per_state AS (
+    SELECT owner_id, state_name, COUNT(*) AS vehicles FROM rentals
+    WHERE state_name IS NOT NULL GROUP BY ALL
+)
+SELECT owner_id, SUM(vehicles)::BIGINT AS vehicles, CAST(COUNT(*) AS INTEGER) AS states,
+       arg_min(state_name, (-vehicles, state_name)) AS top_state,
+       MAX(vehicles) / SUM(vehicles) AS top_state_share
+FROM per_state GROUP BY owner_id
+""")

@@ -61,6 +61,7 @@ CASES = [
     (jobs.avg_reviews_by_fuel, rentals.AVG_REVIEWS_BY_FUEL_SQL),
     (jobs.state_rental_summary, rentals.STATE_RENTAL_SUMMARY_SQL),
     (jobs.owner_fleet_sizes, rentals.OWNER_FLEET_SIZES_SQL),
+    (jobs.owner_state_concentration, rentals.OWNER_STATE_CONCENTRATION_SQL),
     (jobs.city_namesakes, rentals.CITY_NAMESAKES_SQL),
     (jobs.rating_distribution, rentals.RATING_DISTRIBUTION_SQL),
 ]
