@@ -133,6 +133,7 @@ def test_lowercase_keeps_spaces(spark):
 
 
 def test_name_key_ignores_case_accents_and_punctuation(spark):
+    # Made-up airline spellings.
     decomposed = unicodedata.normalize("NFD", "LÍNEAS AÉREAS")
     values = ["L.A.D.S.", "LADS", "lads ", "LÍNEAS AÉREAS", decomposed, "Líneas-Aéreas", None]
     got = dict(_one_column(spark, values).select("v", name_key("v")).collect())

@@ -13,7 +13,7 @@ from tablecraft.operators import connected_components, hop_distance, undirected_
 from tablecraft.plans.aviation import CURATED_MOVEMENTS_SQL, with_curated
 from tablecraft.plans.rentals import with_rentals
 
-# Movements between codes, with repeats, a self loop, NULL ends and a separate network.
+# Made-up movements between codes, with repeats, a self loop, NULL ends and a separate network.
 PAIRS = [
     ("AEP", "COR"), ("COR", "AEP"), ("AEP", "COR"), ("COR", "MDZ"), ("MDZ", "BRC"),
     ("BRC", "BRC"), ("AEP", None), (None, "XXX"), ("USH", "FTE"), ("FTE", "RGL"),

@@ -94,6 +94,7 @@ def test_sanitize_column_names(spark):
 
 
 def _states(spark):
+    # A made-up register and listings, with a NULL, an unknown and a lower-case code.
     return spark.createDataFrame([("TX", "Texas"), ("CA", "California"), ("NV", "Nevada")], "code string, name string")
 
 

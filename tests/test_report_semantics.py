@@ -13,6 +13,8 @@ MOVEMENT_SCHEMA = (
 )
 D = dt.date(2022, 1, 10)
 
+# All rows below are made up for the tests.
+
 
 def _movements(spark, rows):
     return spark.createDataFrame(rows, MOVEMENT_SCHEMA)
