@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import aviation, aviation_reports, rentals
-from tablecraft.plans import rate_model
+from tablecraft.plans import aviation, aviation_reports, rate_model, rentals
 from tablecraft.session import scratch_path
 from tablecraft.sources import read_table
 
