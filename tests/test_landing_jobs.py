@@ -234,3 +234,21 @@ def test_reports_over_the_published_table_prune_dates(spark, work, capsys):
     assert report.collect() == aviation_reports.departure_count(curated).collect()
     report.explain()
     assert "PartitionFilters: [isnotnull(flight_date" in capsys.readouterr().out
+
+
+def test_daily_counts_stream_restarts_to_the_same_result(spark, work):
+    landing, result, checkpoint = (os.path.join(work, p) for p in ("landing", "counts", "ckpt"))
+    _write(landing, "a.csv", LINES_A, mtime=1_700_000_000)
+    _write(landing, "b.csv", LINES_B, mtime=1_700_000_100)
+    first = start_daily_airport_counts(
+        spark, landing, result, checkpoint, max_files_per_trigger=1, available_now=False, interval="1 second"
+    )
+    for _ in range(240):
+        progress = first.lastProgress
+        if progress is not None and progress["numInputRows"] > 0:
+            break
+        first.awaitTermination(0.5)
+    first.stop()
+    start_daily_airport_counts(spark, landing, result, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in spark.read.parquet(result).collect()}
+    assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}
