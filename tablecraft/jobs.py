@@ -280,6 +280,10 @@ def owner_state_concentration(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.owner_state_concentration(curate_rentals(spark, tables))
 
 
+def model_rate_spread_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    return rentals.model_rate_spread_by_state(curate_rentals(spark, tables))
+
+
 def city_namesakes(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.city_namesakes(curate_rentals(spark, tables))
 

@@ -242,6 +242,28 @@ def owner_state_concentration(r: DataFrame) -> DataFrame:
     )
 
 
+def model_rate_spread_by_state(r: DataFrame) -> DataFrame:
+    """Per (make, model): how differently it is priced across states.
+
+    Over rentals with a daily rate: the mean rate per state first, then per pair the number
+    of states and rentals, the lowest and highest state mean and their spread. Both steps
+    aggregate partially, so a pair listed everywhere costs one partial row per state.
+    """
+    priced = r.where(F.col("daily_rate").isNotNull())
+    per_state = priced.groupBy("make", "model", "state_name").agg(
+        F.count(F.lit(1)).alias("rentals"), F.avg("daily_rate").alias("avg_rate")
+    )
+    spread = per_state.groupBy("make", "model").agg(
+        F.count(F.lit(1)).cast("int").alias("states"),
+        F.sum("rentals").alias("rentals"),
+        F.min("avg_rate").alias("lowest_state_avg_rate"),
+        F.max("avg_rate").alias("highest_state_avg_rate"),
+    )
+    return spread.withColumn(
+        "rate_spread", F.col("highest_state_avg_rate") - F.col("lowest_state_avg_rate")
+    )
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 # Curated rentals: rated listings in a known state other than Texas.
@@ -357,3 +379,14 @@ SELECT owner_id, SUM(vehicles)::BIGINT AS vehicles, CAST(COUNT(*) AS INTEGER) AS
        MAX(vehicles) / SUM(vehicles) AS top_state_share
 FROM per_state GROUP BY owner_id
 """)
+
+MODEL_RATE_SPREAD_BY_STATE_SQL = with_rentals("""
+, per_state AS (
+    SELECT make, model, state_name, COUNT(*) AS rentals, AVG(daily_rate) AS avg_rate
+    FROM rentals WHERE daily_rate IS NOT NULL GROUP BY ALL
+)
+SELECT make, model, CAST(COUNT(*) AS INTEGER) AS states, SUM(rentals)::BIGINT AS rentals,
+       MIN(avg_rate) AS lowest_state_avg_rate, MAX(avg_rate) AS highest_state_avg_rate,
+       MAX(avg_rate) - MIN(avg_rate) AS rate_spread
+FROM per_state GROUP BY make, model
+""")
