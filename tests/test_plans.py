@@ -79,3 +79,20 @@ def test_name_keys_are_computed_on_distinct_spellings(spark, folder, capsys):
     plan = _plan(jobs.airline_name_variants(spark, folder), capsys)
     python_at = plan.index("ArrowEvalPython")
     assert "HashAggregate(keys=[airline" in plan[python_at:]
+
+
+@pytest.mark.parametrize(
+    "job,operator",
+    [
+        (jobs.route_monthly_balance, "Join"),
+        (jobs.airport_monthly_growth, "Join"),
+        (jobs.airline_route_share, "Window"),
+        (jobs.owner_state_concentration, "HashAggregate(keys=[owner_id"),
+    ],
+    ids=["route_monthly_balance", "airport_monthly_growth", "airline_route_share", "owner_state_concentration"],
+)
+def test_second_steps_work_on_aggregated_rows(spark, folder, capsys, job, operator):
+    plan = _plan(job(spark, folder), capsys)
+    physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
+    step = physical.index(operator)
+    assert "HashAggregate" in physical[step + len(operator):], "the step must sit above an aggregation"
