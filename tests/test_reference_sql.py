@@ -74,3 +74,25 @@ def test_job_matches_reference_sql(spark, job, sql, folder):
     where = tables_dir(folder)
     problem = bag_difference(job(spark, where), sql, where)
     assert problem is None, problem
+
+
+ANSI_SENSITIVE = [
+    (jobs.curate_movements, aviation.CURATED_MOVEMENTS_SQL),
+    (jobs.curate_airports, aviation.CURATED_AIRPORTS_SQL),
+    (jobs.curate_rentals, rentals.CURATED_RENTALS_SQL),
+    (jobs.cast_passengers, aviation.CAST_PASSENGERS_SQL),
+    (jobs.parse_flight_dates, aviation.PARSE_FLIGHT_DATES_SQL),
+    (jobs.airport_hourly_profile, aviation_reports.AIRPORT_HOURLY_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANSI_SENSITIVE, ids=[job.__name__ for job, _ in ANSI_SENSITIVE])
+def test_job_matches_reference_sql_with_ansi_off(spark, job, sql):
+    where = tables_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        problem = bag_difference(job(spark, where), sql, where)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert problem is None, problem
