@@ -284,6 +284,10 @@ def model_rate_spread_by_state(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.model_rate_spread_by_state(curate_rentals(spark, tables))
 
 
+def city_rate_index(spark: SparkSession, tables: str) -> DataFrame:
+    return rentals.city_rate_index(curate_rentals(spark, tables))
+
+
 def city_namesakes(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.city_namesakes(curate_rentals(spark, tables))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import empty_as_null, lowercase, round_to_int
@@ -264,6 +264,32 @@ def model_rate_spread_by_state(r: DataFrame) -> DataFrame:
     )
 
 
+def city_rate_index(r: DataFrame) -> DataFrame:
+    """Per (state, city): rentals with a daily rate, their mean rate, the state's mean rate
+    and the city's index (city mean over state mean), ranking the dearest and cheapest
+    rental cities within their state. Cities are taken as spelt, NULL city a group.
+
+    Rates are summed per city first; the state mean comes from a window over those city
+    rows, so no state's listings are gathered in one place.
+    """
+    priced = r.where(F.col("daily_rate").isNotNull())
+    cities = priced.groupBy("state_name", "city").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.sum("daily_rate").alias("rate_total"),
+    )
+    state = Window.partitionBy("state_name")
+    state_mean = F.sum("rate_total").over(state) / F.sum("rentals").over(state)
+    city_mean = F.col("rate_total") / F.col("rentals")
+    return cities.select(
+        "state_name",
+        "city",
+        "rentals",
+        city_mean.alias("avg_daily_rate"),
+        state_mean.alias("state_avg_daily_rate"),
+        (city_mean / state_mean).alias("rate_index"),
+    )
+
+
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
 # Curated rentals: rated listings in a known state other than Texas.
@@ -390,3 +416,17 @@ SELECT make, model, CAST(COUNT(*) AS INTEGER) AS states, SUM(rentals)::BIGINT AS
        MAX(avg_rate) - MIN(avg_rate) AS rate_spread
 FROM per_state GROUP BY make, model
 """)
+
+CITY_RATE_INDEX_SQL = with_rentals("""
+, cities AS (
+    SELECT state_name, city, COUNT(*) AS rentals, SUM(daily_rate) AS rate_total
+    FROM rentals WHERE daily_rate IS NOT NULL GROUP BY ALL
+)
+SELECT state_name, city, rentals, rate_total / rentals AS avg_daily_rate,
+       SUM(rate_total) OVER (PARTITION BY state_name) / SUM(rentals) OVER (PARTITION BY state_name)
+           AS state_avg_daily_rate,
+       (rate_total / rentals)
+           / (SUM(rate_total) OVER (PARTITION BY state_name) / SUM(rentals) OVER (PARTITION BY state_name))
+           AS rate_index
+FROM cities
+""")

@@ -63,6 +63,7 @@ CASES = [
     (jobs.owner_fleet_sizes, rentals.OWNER_FLEET_SIZES_SQL),
     (jobs.owner_state_concentration, rentals.OWNER_STATE_CONCENTRATION_SQL),
     (jobs.model_rate_spread_by_state, rentals.MODEL_RATE_SPREAD_BY_STATE_SQL),
+    (jobs.city_rate_index, rentals.CITY_RATE_INDEX_SQL),
     (jobs.city_namesakes, rentals.CITY_NAMESAKES_SQL),
     (jobs.rating_distribution, rentals.RATING_DISTRIBUTION_SQL),
 ]
