@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tablecraft.llm.lookup import dump, load, looked_up
 from tablecraft.llm.spans import distinct, mixed, word_hashes
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 _TOTAL = np.uint64(0)  # the key that counts all words
 _LINK = np.uint64(0xD6E8FEB86659FD93)
@@ -108,4 +108,4 @@ def score(
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"`{doc_id}` {kind}, n_words long, log_score double, mean_log_score double, n_backed_off long"
-    return looked_up(docs.select(doc_id, text), text, ask, answer, finish, schema, BLOCK_BYTES)
+    return looked_up(docs.select(doc_id, text), text, ask, answer, finish, schema, BLOCK_BYTES, 2)

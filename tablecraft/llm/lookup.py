@@ -69,14 +69,16 @@ def looked_up(
     finish: Callable[[pa.Table, list[bytes]], pa.Table],
     schema: str,
     block_bytes: int,
+    shards_per_partition: int = 1,
 ) -> DataFrame:
     """What ``finish`` makes of each block of ``docs`` and the answers to its questions.
 
     ``ask(texts, n_shards)`` returns one question for each shard. ``answer`` gets the questions of
     all blocks to one shard and returns as many answers. ``finish`` gets the rows of a block and
-    the answers in the order of the shards.
+    the answers in the order of the shards. A shard is held in memory as a whole, so the number of
+    shards follows the number of shuffle partitions, which is set for the size of the data.
     """
-    n_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = shards_per_partition * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def questions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_blocks(batches, text, block_bytes):
