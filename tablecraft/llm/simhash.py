@@ -91,8 +91,11 @@ def near_links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
         F.struct(F.lit(number).alias("choice"), sum((F.shiftleft(bytes_[k], 8 * i) for i, k in enumerate(at)), F.lit(0).cast("long")).alias("shared"))
         for number, at in enumerate(choices)
     ]
+    # Each fingerprint makes many rows, so they are dealt out to all tasks before.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings = (
-        fingerprints.select("fp", F.explode(F.array(*keys)).alias("key"))
+        fingerprints.repartition(n_tasks, "fp")
+        .select("fp", F.explode(F.array(*keys)).alias("key"))
         .groupBy("key")
         .agg(F.collect_list("fp").alias("members"))
         .where(F.size("members") > 1)
