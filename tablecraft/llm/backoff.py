@@ -18,6 +18,8 @@ from tablecraft.llm.spans import distinct, mixed, word_hashes
 BLOCK_BYTES = 4 << 20
 
 _TOTAL = np.uint64(0)  # the key that counts all words
+_KEY_BITS = 56
+_DROPPED = np.uint64(64 - _KEY_BITS)
 _LINK = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -37,7 +39,7 @@ def _ngrams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.nda
 
 def _bounds(keys: np.ndarray, n_shards: int) -> list[int]:
     """Where each shard's part of sorted keys starts; shards split the range of keys evenly."""
-    edges = np.array([-(-(k << 64) // n_shards) for k in range(n_shards)], np.uint64)
+    edges = np.array([-(-(k << _KEY_BITS) // n_shards) for k in range(n_shards)], np.uint64)
     return [*np.searchsorted(keys, edges).tolist(), len(keys)]
 
 
@@ -54,7 +56,7 @@ def score(
 
     def counted(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         _, keys, _ = _ngrams(texts, order)
-        ordered = np.sort(np.concatenate(keys))
+        ordered = np.sort(np.concatenate(keys) >> _DROPPED)
         new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
         counts = np.diff(np.append(new, len(ordered)))
         return np.concatenate([[_TOTAL], ordered[new]]), np.concatenate([[len(keys[0])], counts])
@@ -80,9 +82,9 @@ def score(
         logs = np.full(n_words, -np.log(max(int(totals[0]), 1)))
         seen = np.zeros(n_words, bool)
         before = np.full(n_words, totals[0])
-        asked = np.unique(np.concatenate(keys))
+        asked = np.unique(np.concatenate(keys) >> _DROPPED)
         for n in range(order):
-            counts = totals[1 + np.searchsorted(asked, keys[n])]
+            counts = totals[1 + np.searchsorted(asked, keys[n] >> _DROPPED)]
             others = np.flatnonzero(counts > 1)
             at = ends[n]
             context = before[at - 1] if n else before
