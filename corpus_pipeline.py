@@ -35,9 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids, text): the token ids of each document and the text that they decode to."""
-    path = bpe.default_vocabulary()
-    return bpe.decode(bpe.encode(docs, path), path)
+    """(doc_id, ids): the token ids of each document, as ``bpe.decode`` reads them."""
+    return bpe.encode(docs, bpe.default_vocabulary())
 
 
 STAGES = [

@@ -106,6 +106,7 @@ def looked_up(
         if len(answers) != n_shards or len(copies) * (n_shards + 1) != len(shards):
             raise RuntimeError("the documents changed between two reads; store them as a table first")
         ordered = [answers[shard] for shard in range(n_shards)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(finish(pa.ipc.open_stream(body).read_all(), ordered) for body in copies)
 
     answers = docs.mapInArrow(questions, _MESSAGE).groupBy("shard").applyInArrow(answered, _MESSAGE)

@@ -47,6 +47,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> I
             if size >= limit:
                 yield pa.Table.from_batches(pending)
                 pending, size = [], 0
+                pa.default_memory_pool().release_unused()
     if pending:
         yield pa.Table.from_batches(pending)
 

@@ -20,10 +20,9 @@ def test_stages(spark):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert sorted(found) == [0, 6, 7]
-    assert found[0].text == story(0)
-    assert found[6].text == f"{story(4)} write to <EMAIL> now"
-    ids = np.frombuffer(found[7].ids, "<u4")
-    assert vocabulary(default_vocabulary()).decode(ids, np.array([0, len(ids)])) == [story(5)]
+    for doc_id, text in ((0, story(0)), (6, f"{story(4)} write to <EMAIL> now"), (7, story(5))):
+        ids = np.frombuffer(found[doc_id].ids, "<u4")
+        assert vocabulary(default_vocabulary()).decode(ids, np.array([0, len(ids)])) == [text]
 
 
 def test_empty_corpus(spark):
