@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tablecraft.functions.text import _col, join_fields, split_field
 
 # Day-first date text: one- or two-digit day and month, four-digit year.
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_FIRST_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DAY_FIRST_FORMAT = "d/M/yyyy"
 
 # Clock text: two-digit hour 00-23, colon, two-digit minute 00-59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+CLOCK_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def parse_date(c: str | Column, fmt: str = DAY_FIRST_FORMAT) -> Column:

@@ -14,20 +14,26 @@ from tablecraft.functions.text import _col, empty_as_null, strip_whitespace
 # Wide enough for any integer text that could still fit in INT, with a fraction kept for truncation.
 _WIDE_DECIMAL = "decimal(38,18)"
 
+# Decimal text: digits with at most one point, exponent form allowed. Casts alone would also
+# take 'NaN', 'Infinity', type suffixes as in '12f', and hexadecimal numbers.
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_FRACTION = r"\A([+-]?[0-9]+)\.[0-9]*\z"
 
-def text_to_int(c: str | Column) -> Column:
+
+def text_to_int(c: str | Column, type_name: str = "int") -> Column:
     """Text read as a decimal number (exponent form allowed) and truncated toward zero.
 
-    Surrounding white space is ignored. Non-numbers and values outside INT give NULL.
+    Surrounding white space is ignored. Non-numbers and values outside the integer type give NULL.
     Going through a wide decimal keeps '12.7' (12) and '1e2' (100), which a direct cast loses.
-    A fraction longer than 18 decimal places is rounded to 18 places before truncating.
     """
-    return strip_whitespace(c).try_cast(_WIDE_DECIMAL).try_cast("int")
+    whole = F.regexp_replace(strip_whitespace(c), _FRACTION, "$1")  # a cast may round a long fraction up
+    return whole.try_cast(_WIDE_DECIMAL).try_cast(type_name)
 
 
-def text_to_float(c: str | Column) -> Column:
+def text_to_float(c: str | Column, type_name: str = "float") -> Column:
     """Text read as a decimal number, ignoring surrounding white space; otherwise NULL."""
-    return strip_whitespace(c).try_cast("float")
+    text = strip_whitespace(c)
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(type_name))
 
 
 def count_text_to_int(c: str | Column, default: int = 0) -> Column:

@@ -10,7 +10,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.numbers import text_to_int
+from tablecraft.functions.numbers import text_to_float, text_to_int
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -46,6 +46,9 @@ def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
+INTEGER_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long")
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Casts the named columns, leaving the others and the column order as they are.
 
@@ -55,8 +58,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     def convert(name: str, type_name: str) -> Column:
         c = F.col(name)
-        if type_name in ("int", "integer") and df.schema[name].dataType.typeName() == "string":
-            return text_to_int(c).alias(name)
+        if df.schema[name].dataType.typeName() == "string":
+            if type_name in INTEGER_TYPES:
+                return text_to_int(c, type_name).alias(name)
+            if type_name in ("float", "double"):
+                return text_to_float(c, type_name).alias(name)
         return c.try_cast(type_name).alias(name)
 
     return df.select(*[convert(c, types[c]) if c in types else F.col(c) for c in df.columns])
@@ -68,11 +74,8 @@ def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drops rows where any of ``cols`` is NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    """Drops rows where any of ``cols`` is NULL or not a number (NaN)."""
+    return df.dropna(subset=list(cols)) if cols else df
 
 
 def route_by_case(
