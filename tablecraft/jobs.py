@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import aviation, aviation_reports, rate_model, rentals
+from tablecraft.plans import aviation, aviation_reports, rate_model, rentals, traffic
 from tablecraft.session import scratch_path
 from tablecraft.sources import read_table
 
@@ -209,6 +209,18 @@ def airport_monthly_growth(spark: SparkSession, tables: str) -> DataFrame:
 # Rentals: joins and audits of raw listings.
 
 
+def airline_passenger_km(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.airline_passenger_km(curate_movements(spark, tables), curate_airports(spark, tables))
+
+
+def airport_silent_periods(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.airport_silent_periods(curate_movements(spark, tables))
+
+
+def airport_movement_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    return traffic.airport_movement_forecast(curate_movements(spark, tables))
+
+
 def enrich_listings_with_states(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.enrich_listings_with_states(raw_listings(spark, tables), raw_states(spark, tables))
 
@@ -300,6 +312,10 @@ def daily_rate_quantiles_by_state(spark: SparkSession, tables: str) -> DataFrame
     return rentals.daily_rate_quantiles_by_state(curate_rentals(spark, tables))
 
 
+def fleet_age_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    return rentals.fleet_age_by_state(curate_rentals(spark, tables))
+
+
 def daily_rate_model(spark: SparkSession, tables: str) -> DataFrame:
     """Trains the daily-rate model on most listings and scores every curated rental."""
     return rate_model.train_and_score(curate_rentals(spark, tables))

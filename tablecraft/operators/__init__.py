@@ -21,10 +21,8 @@ from tablecraft.operators.filters import (
 )
 from tablecraft.operators.graph import connected_components, hop_distance, undirected_edges
 from tablecraft.operators.joins import (
-    bounded_broadcast,
     enrich_with_lookup,
     full_outer_join,
-    is_bounded,
 )
 from tablecraft.operators.projections import (
     Field,
@@ -53,7 +51,6 @@ __all__ = [
     "approx_quantile",
     "avg_by",
     "bottom_k",
-    "bounded_broadcast",
     "cast_columns",
     "conform",
     "connected_components",
@@ -74,7 +71,6 @@ __all__ = [
     "first_by_largest",
     "full_outer_join",
     "hop_distance",
-    "is_bounded",
     "rename_columns",
     "route_by_case",
     "sanitize_column_names",

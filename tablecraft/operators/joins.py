@@ -1,8 +1,8 @@
 """Joins of growing fact tables to small registers.
 
-A register is broadcast only after its row count has been checked against a bound, so a
-register that grows past the bound falls back to a shuffled join instead of exhausting
-executor memory. Facts never need to be shuffled for a bounded register.
+Spark itself broadcasts a register whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, so facts are not shuffled for it. A larger register is
+joined by shuffle, where adaptive execution splits a hot key. No job runs while a join is built.
 """
 
 from __future__ import annotations
@@ -12,47 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest register, in rows, that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast when its size is proven small, else returns it unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def full_outer_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Equi-join keeping both keys, all matched pairs and every unmatched row of either side.
 
-    When ``right`` is a register of proven small size, the join never shuffles ``left``:
-    it is ``left`` left-joined to the broadcast register, plus the register rows whose key
-    no left row uses (found from the distinct left keys, combined map-side). A hot key on
-    the left therefore stays spread over the left's own partitions. Larger right sides use
-    Spark's shuffled full outer join. Column names of the two sides must not overlap.
+    It is ``left`` left-joined to ``right``, plus the right rows whose key no left row uses
+    (found from the distinct left keys, combined map-side). Both halves may broadcast a small
+    right side or split a hot key, which a shuffled full outer join can't. Column names of the
+    two sides must not overlap.
     """
     overlap = set(left.columns) & set(right.columns)
     if overlap:
         raise ValueError(f"both sides carry columns {sorted(overlap)}")
-    if not is_bounded(right, max_broadcast_rows):
-        return left.join(right, left[left_key] == right[right_key], "full_outer")
-    register = F.broadcast(right)
-    matched = left.join(register, left[left_key] == register[right_key], "left")
+    matched = left.join(right, left[left_key] == right[right_key], "left")
     used = left.select(F.col(left_key).alias("__used_key")).where(F.col("__used_key").isNotNull()).distinct()
     unused = right.join(used, right[right_key] == used["__used_key"], "left_anti")
     padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
-    unmatched = unused.select(*padding, *right.columns)
-    return matched.unionByName(unmatched)
+    return matched.unionByName(unused.select(*padding, *right.columns))
 
 
 def enrich_with_lookup(
@@ -62,16 +38,13 @@ def enrich_with_lookup(
     dim_key: str,
     cols: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds register columns to each fact row whose key matches the register exactly.
 
     The register is projected to its key and the wanted columns before the join, so no
-    name collides, and broadcast when small. ``how`` is 'inner' (drop unmatched facts) or
-    'left' (keep them with NULL register columns).
+    name collides. ``how`` is 'inner' (drop unmatched facts) or 'left' (keep them with NULL
+    register columns).
     """
     key_alias = "__lookup_key"
     slim = dim.select(F.col(dim_key).alias(key_alias), *cols)
-    slim = bounded_broadcast(slim, max_broadcast_rows)
-    joined = facts.join(slim, facts[fact_key] == slim[key_alias], how)
-    return joined.drop(key_alias)
+    return facts.join(slim, facts[fact_key] == slim[key_alias], how).drop(key_alias)

@@ -2,7 +2,7 @@
 
 Every report is a lazy DataFrame. Filters reach the scan; aggregations combine partially
 before their single shuffle; rankings cut each partition to its top rows before merging.
-The register is joined by broadcast after a size check, so movements never shuffle for it.
+Spark broadcasts the register while it is small, so movements don't shuffle for it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from tablecraft.functions import hour_of_day, month_start, name_key
 from tablecraft.operators import (
     approx_distinct_count,
     approx_quantile,
-    bounded_broadcast,
     connected_components,
     count_rows,
     drop_placeholders,
@@ -282,7 +281,7 @@ def orphan_airport_codes(m: DataFrame, airports: DataFrame) -> DataFrame:
         F.explode(F.array(F.col("airport"), F.col("other_airport"))).alias("code")
     ).where(F.col("code").isNotNull())
     used = ends.groupBy("code").agg(F.count(F.lit(1)).alias("movements"))
-    known = bounded_broadcast(airports.select(F.col("airport").alias("code")))
+    known = airports.select(F.col("airport").alias("code"))
     return used.join(known, "code", "left_anti")
 
 
@@ -318,35 +317,17 @@ def route_monthly_balance(m: DataFrame) -> DataFrame:
     """Per directed route (origin, destination) and month: take-offs the origin reported
     towards the destination, landings the destination reported from the origin, and their
     difference. A gap shows two airfields reporting the same traffic inconsistently.
-
-    Each side is aggregated to route and month before the two meet, so the join sees one
-    row per route and month, never movement rows.
     """
-    dated = m.where(
+    rows = filter_in(m, "movement_type", [TAKE_OFF, LANDING]).where(
         F.col("flight_date").isNotNull() & F.col("airport").isNotNull() & F.col("other_airport").isNotNull()
     )
-    month = month_start("flight_date").alias("month")
-    take_offs = (
-        filter_equals(dated, "movement_type", TAKE_OFF)
-        .groupBy(F.col("airport").alias("origin"), F.col("other_airport").alias("destination"), month)
-        .agg(F.count(F.lit(1)).alias("departures"))
-    )
-    landings = (
-        filter_equals(dated, "movement_type", LANDING)
-        .groupBy(F.col("other_airport").alias("origin"), F.col("airport").alias("destination"), month)
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-    )
-    both = take_offs.join(landings, ["origin", "destination", "month"], "full_outer")
-    departures = F.coalesce(F.col("departures"), F.lit(0))
-    arrivals = F.coalesce(F.col("arrivals"), F.lit(0))
-    return both.select(
-        "origin",
-        "destination",
-        "month",
-        departures.alias("departures"),
-        arrivals.alias("arrivals"),
-        (departures - arrivals).alias("gap"),
-    )
+    leaves = F.col("movement_type") == TAKE_OFF
+    counts = rows.groupBy(
+        F.when(leaves, F.col("airport")).otherwise(F.col("other_airport")).alias("origin"),
+        F.when(leaves, F.col("other_airport")).otherwise(F.col("airport")).alias("destination"),
+        month_start("flight_date").alias("month"),
+    ).agg(F.count_if(leaves).alias("departures"), F.count_if(~leaves).alias("arrivals"))
+    return counts.withColumn("gap", F.col("departures") - F.col("arrivals"))
 
 
 def airline_route_share(m: DataFrame) -> DataFrame:
@@ -376,24 +357,42 @@ def airport_monthly_growth(m: DataFrame) -> DataFrame:
     """Per airport and month: movements and passengers, and the same figures a year
     earlier (NULL when the airport reported nothing that month) with the change.
 
-    Monthly figures are aggregated first; the year-earlier figures come from joining that
-    small aggregate to itself shifted by twelve months, never from movement rows.
+    An airport that reported a year earlier but not in this month has a row with zero
+    movements and passengers, as long as any airport reported in this month. Each monthly
+    figure is handed to its own month and to the one a year later, so movements are read once.
     """
     dated = m.where(F.col("flight_date").isNotNull() & F.col("airport").isNotNull())
     monthly = dated.groupBy("airport", month_start("flight_date").alias("month")).agg(
         F.count(F.lit(1)).alias("movements"),
         F.sum("passengers").alias("passengers"),
     )
-    year_before = monthly.select(
+    figures = F.struct("movements", "passengers")
+    nothing = F.lit(None)
+    uses = F.array(
+        F.struct(F.col("month"), figures.alias("now"), nothing.alias("before")),
+        F.struct(F.add_months("month", 12).alias("month"), nothing.alias("now"), figures.alias("before")),
+    )
+    paired = (
+        monthly.select("airport", F.inline(uses))
+        .groupBy("airport", "month")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    )
+    reported = F.count("now").over(Window.partitionBy("month"))
+    rows = paired.withColumn("reported", reported).where(F.col("reported") > 0)
+    silent = F.col("now").isNull()
+    return rows.select(
         "airport",
-        F.add_months("month", 12).alias("month"),
-        F.col("movements").alias("movements_year_before"),
-        F.col("passengers").alias("passengers_year_before"),
+        "month",
+        F.when(silent, F.lit(0)).otherwise(F.col("now.movements")).alias("movements"),
+        F.when(silent, F.lit(0)).otherwise(F.col("now.passengers")).alias("passengers"),
+        F.col("before.movements").alias("movements_year_before"),
+        F.col("before.passengers").alias("passengers_year_before"),
+    ).withColumns(
+        {
+            "movement_change": F.col("movements") - F.col("movements_year_before"),
+            "passenger_change": F.col("passengers") - F.col("passengers_year_before"),
+        }
     )
-    joined = monthly.join(year_before, ["airport", "month"], "left")
-    return joined.withColumn(
-        "movement_change", F.col("movements") - F.col("movements_year_before")
-    ).withColumn("passenger_change", F.col("passengers") - F.col("passengers_year_before"))
 
 
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
@@ -629,9 +628,14 @@ AIRPORT_MONTHLY_GROWTH_SQL = with_curated("""
            COUNT(*) AS movements, CAST(SUM(passengers) AS BIGINT) AS passengers
     FROM movements WHERE flight_date IS NOT NULL AND airport IS NOT NULL GROUP BY ALL
 )
-SELECT m.airport, m.month, m.movements, m.passengers,
+SELECT airport, month,
+       CASE WHEN m.movements IS NULL THEN 0 ELSE m.movements END AS movements,
+       CASE WHEN m.movements IS NULL THEN 0 ELSE m.passengers END AS passengers,
        p.movements AS movements_year_before, p.passengers AS passengers_year_before,
-       m.movements - p.movements AS movement_change, m.passengers - p.passengers AS passenger_change
-FROM monthly m LEFT JOIN monthly p
-  ON m.airport = p.airport AND m.month = CAST(p.month + INTERVAL 12 MONTH AS DATE)
+       COALESCE(m.movements, 0) - p.movements AS movement_change,
+       CASE WHEN m.movements IS NULL THEN 0 ELSE m.passengers END - p.passengers AS passenger_change
+FROM monthly m FULL OUTER JOIN (
+    SELECT airport, CAST(month + INTERVAL 12 MONTH AS DATE) AS month, movements, passengers FROM monthly
+) p USING (airport, month)
+WHERE month IN (SELECT month FROM monthly)
 """)

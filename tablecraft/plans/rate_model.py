@@ -11,6 +11,7 @@ the split is reproducible and repeated copies of a listing always fall on the sa
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -25,28 +26,29 @@ TARGET = "daily_rate"
 TRAIN_TENTHS = 8
 
 
-def _split_column(df: DataFrame):
+def _split_column():
     h = F.xxhash64(*[F.col(c) for c in CATEGORICAL + NUMERIC + [TARGET]])
     return F.when(F.pmod(h, F.lit(10)) < TRAIN_TENTHS, "train").otherwise("test")
 
 
 def prepare_features(r: DataFrame) -> DataFrame:
-    cols = [F.coalesce(F.col(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL]
-    cols += [F.col(c).cast("double").alias(c) for c in NUMERIC]
-    cols += [F.col(TARGET)]
-    prepared = r.select(*cols)
-    return prepared.withColumn("split", _split_column(prepared))
+    """Every rental as it is, with its split and the model's input columns beside its own."""
+    labels = {f"{c}_label": F.coalesce(F.col(c), F.lit("(missing)")) for c in CATEGORICAL}
+    numbers = {f"{c}_number": F.col(c).cast("double") for c in NUMERIC}
+    return r.withColumns({"split": _split_column()} | labels | numbers)
 
 
 def build_pipeline(reg_param: float = 0.01) -> Pipeline:
+    labels = [f"{c}_label" for c in CATEGORICAL]
+    numbers = [f"{c}_number" for c in NUMERIC]
     indexed = [f"{c}_index" for c in CATEGORICAL]
     encoded = [f"{c}_vector" for c in CATEGORICAL]
     imputed = [f"{c}_filled" for c in NUMERIC]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+            StringIndexer(inputCols=labels, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
+            Imputer(inputCols=numbers, outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=encoded + imputed, outputCol="features"),
             LinearRegression(
                 featuresCol="features",
@@ -60,20 +62,26 @@ def build_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def train(r: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fits the pipeline on the training share of rentals with a known daily rate."""
+    """Fits the pipeline on the training share of rentals with a known daily rate.
+
+    The prepared rows are kept on disk while the stages are fitted, so the source is read once.
+    """
     prepared = prepare_features(r)
     rows = prepared.where((F.col("split") == "train") & F.col(TARGET).isNotNull())
     rows = rows.withColumn("log_rate", F.log1p(F.greatest(F.col(TARGET), F.lit(0)).cast("double")))
-    return build_pipeline(reg_param).fit(rows)
+    inputs = [f"{c}_label" for c in CATEGORICAL] + [f"{c}_number" for c in NUMERIC]
+    rows = rows.select(*inputs, "log_rate").persist(StorageLevel.DISK_ONLY)
+    try:
+        return build_pipeline(reg_param).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, r: DataFrame) -> DataFrame:
-    """Every rental with its split and predicted daily rate."""
+    """Every rental with its own columns unchanged, its split and its predicted daily rate."""
     scored = model.transform(prepare_features(r))
     return scored.select(
-        *CATEGORICAL,
-        *NUMERIC,
-        TARGET,
+        *r.columns,
         "split",
         F.expm1(F.col("log_prediction")).alias("predicted_rate"),
     )

@@ -19,7 +19,6 @@ from tablecraft.operators import (
     approx_quantile,
     avg_by,
     bottom_k,
-    bounded_broadcast,
     conform,
     count_by,
     count_rows,
@@ -105,7 +104,7 @@ def unmatched_listing_states(listings: DataFrame, states: DataFrame) -> DataFram
     """Rated listings per state code that matches no register state (NULL included)."""
     rated = listings.where(F.col("rating").isNotNull())
     per_code = rated.groupBy("location_state").agg(F.count(F.lit(1)).alias("listings"))
-    known = bounded_broadcast(states.select(F.col("state_code").alias("location_state")))
+    known = states.select(F.col("state_code").alias("location_state"))
     return per_code.join(known, "location_state", "left_anti")
 
 
@@ -216,6 +215,18 @@ def daily_rate_quantiles_by_state(r: DataFrame) -> DataFrame:
     )
 
 
+def fleet_age_by_state(r: DataFrame, register_year: int = 2022, old_after_years: int = 10) -> DataFrame:
+    """Per state: rentals, mean and approximate median model year, and the share of vehicles
+    more than ``old_after_years`` older than the state register. Unknown model years count
+    only as rentals."""
+    is_old = F.col("model_year") < register_year - old_after_years
+    return r.groupBy("state_name").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.avg("model_year").alias("avg_model_year"),
+        approx_quantile("model_year", 0.5).alias("median_model_year"),
+        F.avg(is_old.cast("double")).alias("share_over_ten_years"),
+    )
+
 
 def owner_state_concentration(r: DataFrame) -> DataFrame:
     """Per owner: vehicles, states covered, the state holding most of them (smallest name on
@@ -430,3 +441,11 @@ SELECT state_name, city, rentals, rate_total / rentals AS avg_daily_rate,
            AS rate_index
 FROM cities
 """)
+
+# The median is exact here and approximate in the plan; the two agree on small states.
+FLEET_AGE_BY_STATE_SQL = with_rentals("""
+SELECT state_name, COUNT(*) AS rentals, AVG(model_year) AS avg_model_year,
+       quantile_disc(model_year, 0.5) AS median_model_year,
+       AVG(CASE WHEN model_year < 2012 THEN 1.0 WHEN model_year >= 2012 THEN 0.0 END) AS share_over_ten_years
+FROM rentals GROUP BY state_name
+""")

@@ -16,7 +16,6 @@ from tablecraft.operators import (
     filter_date_range,
     first_by_largest,
     full_outer_join,
-    is_bounded,
     sanitize_column_names,
     sort_rows,
     top_k,
@@ -119,15 +118,26 @@ def test_lookup_join_drops_unmatched_and_then_exclusion_matches_outer_form(spark
     assert sorted(r.id for r in via_outer.collect()) == sorted(r.id for r in via_inner.collect()) == [2, 6]
 
 
-def test_lookup_join_is_broadcast_only_when_bounded(spark, capsys):
-    facts = spark.range(1000).select(F.col("id"), (F.col("id") % 3).cast("string").alias("k"))
-    dim = spark.createDataFrame([("0", "zero"), ("1", "one")], "k string, label string")
-    enrich_with_lookup(facts, dim, "k", "k", ["label"]).explain()
-    plan = capsys.readouterr().out
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert is_bounded(dim, 2) and not is_bounded(dim, 1)
-    unbounded = enrich_with_lookup(facts, dim, "k", "k", ["label"], max_broadcast_rows=1)
-    assert unbounded.count() == 667
+def test_joins_broadcast_only_small_registers_and_run_no_job_when_built(spark, capsys):
+    facts = spark.range(1000).select(F.col("id"), (F.col("id") % 3).alias("k"))
+    register = spark.range(2).select(F.col("id").alias("code"), F.lit("name").alias("label"))
+    group = "building-a-join"
+    spark.sparkContext.setJobGroup(group, group)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit, broadcast in ((threshold, True), ("-1", False)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            inner = enrich_with_lookup(facts, register, "k", "code", ["label"])
+            outer = full_outer_join(facts, register.union(spark.range(7, 8).selectExpr("id", "'x'")), "k", "code")
+            inner.explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+            assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == []
+            spark.sparkContext.setJobGroup("run", "run")
+            assert inner.count() == 667 and outer.count() == 1001
+            spark.sparkContext.setJobGroup(group, group)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sparkContext.setJobGroup("", "")
 
 
 def test_cast_columns_is_lenient_in_both_modes(spark):

@@ -84,15 +84,20 @@ def test_name_keys_are_computed_on_distinct_spellings(spark, folder, capsys):
 @pytest.mark.parametrize(
     "job,operator",
     [
-        (jobs.route_monthly_balance, "Join"),
-        (jobs.airport_monthly_growth, "Join"),
+        (jobs.airport_monthly_growth, "Window"),
         (jobs.airline_route_share, "Window"),
         (jobs.owner_state_concentration, "HashAggregate(keys=[owner_id"),
     ],
-    ids=["route_monthly_balance", "airport_monthly_growth", "airline_route_share", "owner_state_concentration"],
+    ids=["airport_monthly_growth", "airline_route_share", "owner_state_concentration"],
 )
 def test_second_steps_work_on_aggregated_rows(spark, folder, capsys, job, operator):
     plan = _plan(job(spark, folder), capsys)
     physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
     step = physical.index(operator)
     assert "HashAggregate" in physical[step + len(operator):], "the step must sit above an aggregation"
+
+
+@pytest.mark.parametrize("job", [jobs.route_monthly_balance, jobs.airport_monthly_growth, jobs.airport_movement_forecast])
+def test_monthly_comparisons_read_movements_once(spark, folder, capsys, job):
+    job(spark, folder).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1

@@ -50,6 +50,7 @@ def test_model_scores_every_rental_and_holds_out_a_fifth(spark):
     scored = rate_model.train_and_score(rentals).cache()
     assert scored.count() == rentals.count()
     assert scored.where("predicted_rate IS NULL").count() == 0
+    assert scored.select(*rentals.columns).exceptAll(rentals).count() == 0
     splits = {r.split: r["count"] for r in scored.groupBy("split").count().collect()}
     assert 0.7 < splits["train"] / sum(splits.values()) < 0.9
     error = rate_model.held_out_error(scored).first()

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import bag_difference, tables_dir
 from tablecraft import jobs
-from tablecraft.plans import aviation, aviation_reports, rentals
+from tablecraft.plans import aviation, aviation_reports, rentals, traffic
 
 CASES = [
     (jobs.curate_movements, aviation.CURATED_MOVEMENTS_SQL),
@@ -45,6 +45,9 @@ CASES = [
     (jobs.route_monthly_balance, aviation_reports.ROUTE_MONTHLY_BALANCE_SQL),
     (jobs.airline_route_share, aviation_reports.AIRLINE_ROUTE_SHARE_SQL),
     (jobs.airport_monthly_growth, aviation_reports.AIRPORT_MONTHLY_GROWTH_SQL),
+    (jobs.airline_passenger_km, traffic.AIRLINE_PASSENGER_KM_SQL),
+    (jobs.airport_silent_periods, traffic.AIRPORT_SILENT_PERIODS_SQL),
+    (jobs.fleet_age_by_state, rentals.FLEET_AGE_BY_STATE_SQL),
     (jobs.enrich_listings_with_states, rentals.ENRICH_LISTINGS_WITH_STATES_SQL),
     (jobs.rentals_states_outer_join, rentals.RENTALS_STATES_OUTER_JOIN_SQL),
     (jobs.unmatched_listing_states, rentals.UNMATCHED_LISTING_STATES_SQL),
