@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import aviation, aviation_reports, rate_model, rentals, traffic
+from tablecraft.plans import aviation, aviation_reports, positions, rate_model, rentals, traffic
 from tablecraft.session import scratch_path
 from tablecraft.sources import read_table
 
@@ -206,9 +206,6 @@ def airport_monthly_growth(spark: SparkSession, tables: str) -> DataFrame:
     return aviation_reports.airport_monthly_growth(curate_movements(spark, tables))
 
 
-# Rentals: joins and audits of raw listings.
-
-
 def airline_passenger_km(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.airline_passenger_km(curate_movements(spark, tables), curate_airports(spark, tables))
 
@@ -221,10 +218,18 @@ def airport_movement_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.airport_movement_forecast(curate_movements(spark, tables))
 
 
+# Rentals: joins and audits of raw listings.
+
+
 def enrich_listings_with_states(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.enrich_listings_with_states(raw_listings(spark, tables), raw_states(spark, tables))
 
 
+def locate_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """The state whose mapped outline holds each listing, next to the one that it claims."""
+    return positions.locate_listings(raw_listings(spark, tables), raw_states(spark, tables))
+
+
 def rentals_states_outer_join(spark: SparkSession, tables: str) -> DataFrame:
     return rentals.rentals_states_outer_join(raw_listings(spark, tables), raw_states(spark, tables))
 

@@ -18,7 +18,9 @@ from tablecraft.operators import (
     approx_distinct_count,
     approx_quantile,
     connected_components,
+    count_by,
     count_rows,
+    drop_null_rows,
     drop_placeholders,
     enrich_with_lookup,
     filter_date_range,
@@ -27,6 +29,7 @@ from tablecraft.operators import (
     first_by_largest,
     hop_distance,
     route_by_case,
+    sum_by,
     sum_column,
     top_k,
     top_k_per_group,
@@ -110,7 +113,7 @@ def top_airlines(
     Names group exactly as spelt; a NULL total ranks last; ties go to the smaller name.
     """
     rows = drop_placeholders(filter_date_range(m, "flight_date", start, end), "airline")
-    totals = rows.groupBy("airline").agg(F.sum("passengers").alias("total_passengers"))
+    totals = sum_by(rows, ["airline"], "passengers", "total_passengers")
     return top_k(totals, "total_passengers", k, tie_keys=["airline"])
 
 
@@ -222,8 +225,8 @@ def airport_hourly_profile(m: DataFrame) -> DataFrame:
 
 def busiest_day_per_airport(m: DataFrame) -> DataFrame:
     """For each airport, the day with most movements; the earliest such day on a tie."""
-    rows = m.where(F.col("airport").isNotNull() & F.col("flight_date").isNotNull())
-    daily = rows.groupBy("airport", "flight_date").agg(F.count(F.lit(1)).alias("movements"))
+    rows = drop_null_rows(m, ["airport", "flight_date"])
+    daily = count_by(rows, ["airport", "flight_date"], "movements")
     return first_by_largest(daily, ["airport"], "movements", "flight_date", ["flight_date", "movements"])
 
 

@@ -28,6 +28,7 @@ from tablecraft.operators import (
     filter_in,
     filter_numeric_range,
     full_outer_join,
+    sort_rows,
     top_k,
 )
 
@@ -152,9 +153,7 @@ def top_models(r: DataFrame, k: int = 10) -> DataFrame:
 def model_counts(r: DataFrame) -> DataFrame:
     """Rentals per (make, model) pair, most frequent first, then by make and model."""
     counts = count_by(r, ["make", "model"], "rentals")
-    return counts.orderBy(
-        F.col("rentals").desc(), F.col("make").asc_nulls_last(), F.col("model").asc_nulls_last()
-    )
+    return sort_rows(counts, ["rentals", "make", "model"], descending=["rentals"])
 
 
 def rentals_by_model_year(r: DataFrame, low: int = 2010, high: int = 2015) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parquet tables: reading input folders, and curated catalog tables.
 
-A curated table is replaced by writing a complete new version to its own folder and only
-then pointing the catalog table at it. A run that fails while reading or writing leaves the
-previous version in place and readable; readers never see a half-written table. Earlier
-versions stay on storage for rollback until a retention process removes them.
+A published table is a view of its latest version, which is a table with a folder of its own.
+It is replaced by writing a complete new version and only then redefining the view, in one
+statement. Readers always find a whole table, also while a run writes or after it failed. Earlier
+versions stay in the catalog and on storage for rollback until a retention process drops them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Property of a published view that names the table behind it.
+_STORED_IN = "tablecraft.stored_in"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads the Parquet table ``name`` stored at ``{folder}/{name}.parquet``."""
@@ -34,51 +37,63 @@ def _check_name(name: str) -> None:
         raise ValueError(f"not a table name: {name!r}")
 
 
+def _stored_table(spark: SparkSession, name: str) -> str:
+    """The table that holds the rows of ``name``: the latest version if it was published, else itself."""
+    if spark.catalog.getTable(name).tableType != "VIEW":
+        return name
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").collect()}
+    return properties.get(_STORED_IN, name)
+
+
 def append_table(df: DataFrame, name: str, by_name: bool = True) -> None:
     """Appends rows to an existing table, keeping what it holds.
 
     ``by_name`` (the default) matches columns by name and fails on a missing column; with
     ``by_name=False`` columns are matched by position, as ``INSERT INTO`` does.
     """
-    target = df.sparkSession.table(name)
+    spark = df.sparkSession
+    columns = spark.table(name).columns
     if by_name:
-        missing = [c for c in target.columns if c not in df.columns]
-        extra = [c for c in df.columns if c not in target.columns]
+        missing = [c for c in columns if c not in df.columns]
+        extra = [c for c in df.columns if c not in columns]
         if missing or extra:
             raise ValueError(f"{name}: missing columns {missing}, unknown columns {extra}")
-        df = df.select(*target.columns)
-    df.write.insertInto(name, overwrite=False)
+    else:
+        df = df.toDF(*columns)
+    stored = _stored_table(spark, name)
+    df.select(*spark.table(stored).columns).write.insertInto(stored, overwrite=False)
 
 
 def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[str] = ()) -> str:
     """Replaces table ``name`` with the rows of ``df``, written as a new version under ``root``.
 
-    Returns the folder of the new version. The table definition is switched only after the
-    new version is completely written. With ``partition_by`` the version is laid out in
+    Returns the folder of the new version. With ``partition_by`` the version is laid out in
     folders by those columns, so filters on them skip whole folders. The rows are
     rebalanced by those columns first: adaptive execution splits a partition value holding
     a large share of the rows over several write tasks and merges small ones, so files
-    come out near the advisory partition size at any scale.
+    come out near the advisory partition size at any scale. A table of that name which was not
+    published here is left alone, and the call fails.
     """
     _check_name(name)
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{name.replace('.', '/')}/version={uuid.uuid4().hex}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is not a published table; drop or rename it first")
+    version = uuid.uuid4().hex
+    location = f"{root.rstrip('/')}/{name.replace('.', '/')}/version={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(location)
-    quoted = _quoted(name)
+
+    stored = f"{name}_{version}"
+    columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in df.schema)
+    partitioned = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
+    # Types are declared, because those of partition columns can't be told from folder names.
+    spark.sql(f"CREATE TABLE {_quoted(stored)} ({columns}) USING parquet {partitioned} LOCATION '{location}'")
     if partition_by:
-        # Partition folders are registered per table definition, so a partitioned table is
-        # defined afresh over the new version (metadata-only steps) and its folders listed.
-        # A crash between dropping and defining leaves the name undefined until the next
-        # run; both versions' files stay on storage either way.
-        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-        spark.catalog.createTable(name, path=location, source="parquet")
-        spark.catalog.recoverPartitions(name)
-    elif spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {quoted}")
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
+        spark.catalog.recoverPartitions(stored)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_quoted(name)} TBLPROPERTIES ('{_STORED_IN}' = '{stored}') "
+        f"AS SELECT {', '.join(_quoted(c) for c in df.columns)} FROM {_quoted(stored)}"
+    )
     return location
