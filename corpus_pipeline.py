@@ -1,7 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Documents without a language go, one document of each group of near-duplicates stays,
-documents with passages of the benchmark go, personal data is masked, and the rest is encoded.
+documents with passages of the benchmark go, personal data is masked, and the rest is encoded
+and decoded again.
 Each stage is a function of (spark, docs, folder of tables) whose result is stored before the
 next one reads it, so a lost executor costs at most part of a stage.
 """
@@ -35,8 +36,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids): the token ids of each document, as ``bpe.decode`` reads them."""
-    return bpe.encode(docs, bpe.default_vocabulary())
+    """(doc_id, ids, text): the token ids of each document and the text that they decode to.
+
+    The ids are stored before they are decoded, so no task needs memory for both at once.
+    """
+    path = bpe.default_vocabulary()
+    stored = scratch_path(spark, "ids")
+    bpe.encode(docs, path).write.parquet(stored)
+    return bpe.decode(spark.read.parquet(stored), path)
 
 
 STAGES = [

@@ -21,6 +21,7 @@ def test_stages(spark):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert sorted(found) == [0, 6, 7]
     for doc_id, text in ((0, story(0)), (6, f"{story(4)} write to <EMAIL> now"), (7, story(5))):
+        assert found[doc_id].text == text
         ids = np.frombuffer(found[doc_id].ids, "<u4")
         assert vocabulary(default_vocabulary()).decode(ids, np.array([0, len(ids)])) == [text]
 
