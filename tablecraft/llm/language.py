@@ -105,8 +105,8 @@ def train(
     """Learns from a bounded sample of ``labelled``; rows without text or language are left out.
 
     For each of the ``languages`` most frequent labels, the sample has up to ``texts_per_language``
-    texts, chosen by a hash of the text, and ``characters_per_text`` characters of each, from a
-    place that the hash chooses. The bounds keep the automata small enough to send to all tasks.
+    different texts, chosen by a hash of the text, and ``characters_per_text`` characters of each,
+    from a place that the hash chooses. The bounds keep the automata small enough to send to all tasks.
     """
     hashed = F.xxhash64(F.col(text))
     offset = F.pmod(hashed, F.greatest(F.char_length(text) - characters_per_text, F.lit(1))) + 1
@@ -116,7 +116,7 @@ def train(
         F.substring(F.col(text), offset.cast("int"), F.lit(characters_per_text)).alias("excerpt"),
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("chosen_by", "excerpt"))
-    chosen = excerpts.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = excerpts.distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
     counts = chosen.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("excerpt")).alias("texts"))
     samples = sorted((r.lang, r.texts) for r in counts.orderBy(F.desc("n"), "lang").limit(languages).collect())
 

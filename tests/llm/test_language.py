@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from tablecraft.llm import language
-from tablecraft.llm.language import Languages, _automaton, _symbols, _table, identify, in_known_language, parse
+from tablecraft.llm.language import Languages, _automaton, _symbols, _table, identify, in_known_language, parse, train
 
 
 def phrases(text, known):
@@ -56,3 +56,11 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 2, 7, 7]
     assert identify(docs.limit(0)).count() == 0
     assert {r.lang_pred for r in identify(docs.where("lang is null")).collect()} == {"und"}
+
+
+def test_copies_take_one_place(spark):
+    rows = [("a word of many copies", "en")] * 500 + [(f"another text {k}", "en") for k in range(30)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    alone = train(docs.distinct(), texts_per_language=31)
+    model = train(docs, texts_per_language=31)
+    assert [x.tolist() for x in model.tables] == [x.tolist() for x in alone.tables]
