@@ -102,7 +102,7 @@ def train(
     characters_per_text: int = 250,
     languages: int = 64,
 ) -> Languages:
-    """Learns from a bounded sample of ``labelled``; rows without text or language are left out.
+    """Learns from a bounded sample of ``labelled``; rows without text or language, or with ``und``, are left out.
 
     For each of the ``languages`` most frequent labels, the sample has up to ``texts_per_language``
     different texts, chosen by a hash of the text, and ``characters_per_text`` characters of each,
@@ -110,7 +110,7 @@ def train(
     """
     hashed = F.xxhash64(F.col(text))
     offset = F.pmod(hashed, F.greatest(F.char_length(text) - characters_per_text, F.lit(1))) + 1
-    excerpts = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+    excerpts = labelled.where(F.col(text).isNotNull() & (F.col(lang).cast("string") != UNKNOWN)).select(
         F.col(lang).cast("string").alias("lang"),
         hashed.alias("chosen_by"),
         F.substring(F.col(text), offset.cast("int"), F.lit(characters_per_text)).alias("excerpt"),
@@ -202,7 +202,12 @@ def identify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
 
 
 def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", **sample) -> DataFrame:
-    """``docs`` without texts that have no letter and so no language; all columns stay."""
+    """``docs`` without texts that have no letter and so no language; all columns stay.
+
+    Without any label to learn from, all texts with a letter count as one language.
+    """
     model = train(docs, text, lang, **sample)
+    if not model.names:
+        model = Languages(["any"], model.letters, [_table(_automaton([]), model.n_symbols)], model.n_symbols)
     predicted, score = free_name(docs, "lang_pred"), free_name(docs, "score")
     return with_language(docs, model, predicted, score, text).where(F.col(predicted) != UNKNOWN).select(*docs.columns)

@@ -64,3 +64,10 @@ def test_copies_take_one_place(spark):
     alone = train(docs.distinct(), texts_per_language=31)
     model = train(docs, texts_per_language=31)
     assert [x.tolist() for x in model.tables] == [x.tolist() for x in alone.tables]
+
+
+def test_unlabelled_texts_stay(spark):
+    for label in (None, "und"):
+        rows = [(1, "the sea", label), (2, "語", label), (3, "12 !?", label), (4, None, label)]
+        docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+        assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 2]
