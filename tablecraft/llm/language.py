@@ -100,14 +100,20 @@ def train(
     lang: str = "lang",
     texts_per_language: int = 120,
     characters_per_text: int = 250,
-    languages: int = 64,
+    full_samples: int = 64,
 ) -> Languages:
     """Learns from a bounded sample of ``labelled``; rows without text or language, or with ``und``, are left out.
 
-    For each of the ``languages`` most frequent labels, the sample has up to ``texts_per_language``
-    different texts, chosen by a hash of the text, and ``characters_per_text`` characters of each,
-    from a place that the hash chooses. The bounds keep the automata small enough to send to all tasks.
+    For each label, the sample has up to ``texts_per_language`` different texts, chosen by a hash
+    of the text, and ``characters_per_text`` characters of each, from a place that the hash
+    chooses. More than ``full_samples`` labels share the characters of that many, with fewer for
+    each. The bounds keep the automata small enough to send to all tasks.
     """
+    n_labels = labelled.select(F.col(lang).cast("string")).distinct().count()
+    if n_labels > full_samples:
+        characters = full_samples * texts_per_language * characters_per_text // n_labels
+        texts_per_language = max(1, full_samples * texts_per_language // n_labels)
+        characters_per_text = max(1, min(characters_per_text, characters // texts_per_language))
     hashed = F.xxhash64(F.col(text))
     offset = F.pmod(hashed, F.greatest(F.char_length(text) - characters_per_text, F.lit(1))) + 1
     excerpts = labelled.where(F.col(text).isNotNull() & (F.col(lang).cast("string") != UNKNOWN)).select(
@@ -117,8 +123,8 @@ def train(
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("chosen_by", "excerpt"))
     chosen = excerpts.distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
-    counts = chosen.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("excerpt")).alias("texts"))
-    samples = sorted((r.lang, r.texts) for r in counts.orderBy(F.desc("n"), "lang").limit(languages).collect())
+    by_language = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("excerpt")).alias("texts"))
+    samples = sorted((r.lang, r.texts) for r in by_language.collect())
 
     joined = ["".join(f"{x}\n" for x in texts) for _, texts in samples]
     used, often = np.unique(np.frombuffer("".join(joined).lower().encode("utf-32-le"), np.uint32), return_counts=True)

@@ -71,3 +71,16 @@ def test_unlabelled_texts_stay(spark):
         rows = [(1, "the sea", label), (2, "語", label), (3, "12 !?", label), (4, None, label)]
         docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
         assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 2]
+
+
+def test_every_label_is_learned(spark):
+    """Each of 70 made-up languages has one word of its own."""
+    word = lambda k: chr(ord("a") + k // 10) * 3 + chr(ord("k") + k % 10) * 3
+    rows = [(k, f"{word(k)} " * n, f"x{k:02}") for k in range(70) for n in (3, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = train(docs)
+    found = language.with_language(docs, model, "lang_pred", "score").collect()
+    assert all(r.lang_pred == r.lang for r in found)
+    small = train(docs, texts_per_language=2, characters_per_text=10, full_samples=7)
+    assert small.names == model.names
+    assert sum(len(x) for x in small.tables) < sum(len(x) for x in model.tables) / 2
