@@ -56,12 +56,12 @@ def gram_hashes(text: Column, gram_words: int = 4) -> Column:
     )
 
 
-def winnow(hashes: Column, window: int = 16) -> Column:
+def winnow(hashes: Column, window: int = 8) -> Column:
     """The smallest entry of each ``window`` consecutive ones, each once; of fewer entries, the smallest."""
     return F.array_distinct(_rolled(hashes, window, lambda a, b: F.least(a, b)))
 
 
-def fingerprint(text: Column, gram_words: int = 4, window: int = 16) -> Column:
+def fingerprint(text: Column, gram_words: int = 4, window: int = 8) -> Column:
     """The selected hashes of a text with their positions, as entries of ``gram_hashes``."""
     return winnow(gram_hashes(text, gram_words), window)
 
