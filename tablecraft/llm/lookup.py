@@ -7,13 +7,14 @@ corpus, answers each once, and the answers return to their block, where they are
 every position. Frequent keys arrive once a block, so no shard has a hot key.
 
 Blocks are cut twice, for the questions and for the documents, and told apart by a digest of
-their texts. That needs documents that read the same each time, such as a stored table; if
-they do not, the job fails rather than mix up answers.
+their rows and a count of equal ones. That needs documents that read the same each time, such
+as a stored table; if they do not, the job fails rather than mix up answers.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -52,15 +53,27 @@ def _messages(rows: list[tuple[bytes, int, bytes]]) -> pa.RecordBatch:
     )
 
 
-def _digest(texts: pa.ChunkedArray) -> bytes:
-    digest = xxhash.xxh3_128()
-    for text in texts.to_pylist():
-        encoded = (text or "").encode()
+def _digest(rows: pa.Table, text: str) -> bytes:
+    digest = xxhash.xxh3_128(repr(rows.drop_columns([text]).to_pydict()).encode())
+    for value in rows.column(text).to_pylist():
+        encoded = (value or "").encode()
         digest.update(len(encoded).to_bytes(8, "little"))
         digest.update(encoded)
     return digest.digest()
 
 
+def keyed_blocks(batches: Iterable[pa.RecordBatch], text: str, block_bytes: int) -> Iterator[tuple[bytes, pa.Table]]:
+    """The blocks of a task, each with a key that is the same at the next read.
+
+    Blocks of copies of one text have different keys, so that they are not all finished in one place.
+    """
+    seen: Counter[bytes] = Counter()
+    for table in text_blocks(batches, text, block_bytes):
+        digest = _digest(table, text)
+        seen[digest] += 1
+        yield digest + seen[digest].to_bytes(8, "little"), table
+
+
 def looked_up(
     docs: DataFrame,
     text: str,
@@ -81,18 +94,16 @@ def looked_up(
     n_shards = shards_per_partition * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def questions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in text_blocks(batches, text, block_bytes):
-            texts = table.column(text)
-            block = _digest(texts)
-            yield _messages([(block, shard, body) for shard, body in enumerate(ask(texts, n_shards))])
+        for block, table in keyed_blocks(batches, text, block_bytes):
+            yield _messages([(block, shard, body) for shard, body in enumerate(ask(table.column(text), n_shards))])
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in text_blocks(batches, text, block_bytes):
+        for block, table in keyed_blocks(batches, text, block_bytes):
             sink = pa.BufferOutputStream()
             options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
             with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
                 writer.write_table(table.combine_chunks())
-            yield _messages([(_digest(table.column(text)), _DOCUMENTS, sink.getvalue().to_pybytes())])
+            yield _messages([(block, _DOCUMENTS, sink.getvalue().to_pybytes())])
 
     def answered(asked: pa.Table) -> pa.Table:
         bodies = answer(asked.column("body").to_pylist())
