@@ -262,8 +262,9 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", **o
 
     Returns (doc_id, n_words, n_hit, n_items, items_sha256, contaminated, longest_match_words,
     longest_match_start). ``items_sha256`` digests the item ids, sorted as text and joined by
-    commas. A document without words, or a null text, has no hits. See ``find_passages`` for the
-    options.
+    commas. ``longest_match_words`` covers only matches of at least a window, or of all of a shorter
+    item; it is 0 where only fewer words match. A document without words, or a null text, has no
+    hits. See ``find_passages`` for the options.
     """
     frame, column = find_passages(docs, items, [doc_id], **options)
     found = F.col(column)
