@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import backoff, bpe, decontaminate, language, pii, simhash, url_filter
+from tablecraft.llm import backoff, bpe, decontaminate, language, minhash, pii, simhash, url_filter
 from tablecraft.llm.url_filter import Rule
 
 SITE_RULES = (
@@ -65,3 +65,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document also stands in the benchmark, and in which items."""
     return decontaminate.contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their pairs of neighbouring words, and the one to keep of each."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), words=2, percent=80)
