@@ -31,8 +31,8 @@ BANDS, ROWS = 64, 8
 _TURNS = ((0, 8), (8, BANDS))
 #: Shingles that one task compares at once, at 8 bytes each.
 MOST_SHINGLES = 4_000_000
-#: Minima that may differ by chance: six standard deviations of the estimate at a similarity of 0.8.
-_MARGIN = 0.11
+#: By how much an estimate may be too low: six standard deviations at a similarity of 0.8.
+_MARGIN = 0.16
 _BLOCK_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -114,8 +114,24 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(signed, f"id {kind}, n_shingles long, same binary, bands array<long>")
 
 
+def bits_of(least: np.ndarray) -> np.ndarray:
+    """A low bit of each minimum, packed. Those of two sets agree for each equal minimum and for half of the others."""
+    return np.packbits((least & np.uint32(1 << 8)).astype(bool))
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """The first 48 bits of each hash: enough to tell the shingles of two texts apart."""
+    return np.ascontiguousarray(shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def unpacked(packed_: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed_) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(packed_, np.uint8).reshape(-1, 6)
+    return whole.view(">u8").reshape(-1).astype(np.uint64)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, shingles, minima) for ``wanted`` (node, id, same), from the texts of ``docs``."""
+    """(node, shingles, bits) for ``wanted`` (node, id, same), from the texts of ``docs``."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_blocks(batches, "text", _BLOCK_BYTES):
@@ -124,14 +140,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 table.column("node").to_pylist(), table.column("same").to_pylist(), shingle_sets(table.column("text"), words), strict=True
             ):
                 if len(shingles) and xxhash.xxh3_128_digest(shingles.tobytes()) == same:
-                    rows.append((node, shingles.tobytes(), minima(shingles).astype(np.uint8).tobytes()))
-            node, sets, least = zip(*rows, strict=True) if rows else ((), (), ())
+                    rows.append((node, packed(shingles), bits_of(minima(shingles)).tobytes()))
+            node, sets, bits = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node, pa.int64()), pa.array(sets, pa.binary()), pa.array(least, pa.binary())], ["node", "shingles", "minima"]
+                [pa.array(node, pa.int64()), pa.array(sets, pa.binary()), pa.array(bits, pa.binary())], ["node", "shingles", "bits"]
             )
 
     texts = wanted.join(docs, wanted["id"].eqNullSafe(docs["id"])).select("node", "same", "text")
-    return texts.mapInArrow(full, "node long, shingles binary, minima binary").dropDuplicates(["node"])
+    return texts.mapInArrow(full, "node long, shingles binary, bits binary").dropDuplicates(["node"])
 
 
 def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -142,7 +158,7 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(small) + len(large) - common)
 
 
-def linked(labels: np.ndarray, least: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked(labels: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between places that connect all similar sets, as far as equal labels don't connect them yet."""
     links = []
     waiting = np.ones(len(labels), bool)
@@ -156,7 +172,7 @@ def linked(labels: np.ndarray, least: np.ndarray, sets: list[np.ndarray], percen
             waiting[known] = False
             reached += known.tolist()
             rest = np.flatnonzero(waiting)
-            alike = (least[rest] == least[one]).mean(axis=1)
+            alike = 1 - np.bitwise_count(bits[rest] ^ bits[one]).sum(axis=1) * (2 / (BANDS * ROWS))
             near = [k for k in rest[alike >= enough].tolist() if _similar(sets[one], sets[k], percent)]
             waiting[near] = False
             reached += near
@@ -170,9 +186,9 @@ def _compared(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         nodes, at = np.unique(table.column("node").to_numpy(), return_index=True)
         table = table.take(at)
-        least = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(at), -1)
-        shingles = [np.frombuffer(value, np.uint64) for value in table.column("shingles").to_pylist()]
-        links = linked(table.column("label").to_numpy(), least, shingles, percent)
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint8).reshape(len(at), -1)
+        shingles = [unpacked(value) for value in table.column("shingles").to_pylist()]
+        links = linked(table.column("label").to_numpy(), bits, shingles, percent)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table([nodes[a], nodes[b]], ["a", "b"])
 
@@ -191,11 +207,14 @@ def near_links(docs: DataFrame, classes: DataFrame, words: int, percent: int, mo
     The texts of a band value that many have are dealt out to blocks, each with one text that all blocks
     have. Those that are not connected to it by then are compared with all others, block by block.
     """
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
+    postings = classes.select("node", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    shared = postings.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key")
+    postings = postings.join(shared, "key").checkpoint()
+    wanted = postings.select("node").distinct().join(classes.select("node", "id", "same"), "node")
+    sets = _full_sets(docs, wanted, words).checkpoint()
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
     for first, last in _TURNS:
-        labelled = _labelled(classes.select("node", "n_shingles", F.slice("bands", first + 1, last - first).alias("bands")), links)
-        meetings = labelled.select("node", "label", "n_shingles", F.explode("bands").alias("key"))
+        meetings = _labelled(postings.where(F.col("band").between(first, last - 1)), links)
         apart = (
             meetings.groupBy("key")
             .agg(
@@ -211,14 +230,14 @@ def near_links(docs: DataFrame, classes: DataFrame, words: int, percent: int, mo
             .select("key", "centre", F.ceil(F.col("size") / most_shingles).cast("int").alias("blocks"))
         )
         met = meetings.join(apart, "key").checkpoint()
-        wanted = met.select("node").distinct().join(classes.select("node", "id", "same"), "node")
-        sets = _full_sets(docs, wanted, words).checkpoint()
         block = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
         everywhere = lambda n: F.sequence(F.lit(0), n - 1)
         in_blocks = F.when(F.col("node") == F.col("centre"), everywhere(F.col("blocks"))).otherwise(F.array(block(F.col("blocks"))))
         dealt = met.select("key", F.explode(in_blocks).alias("one"), F.lit(0).alias("other"), "node", "label")
         links = links.unionByName(_compared(dealt, sets, percent)).checkpoint()
 
+        if met.where("blocks > 1").isEmpty():
+            continue
         split = _labelled(met.where("blocks > 1"), links)
         centres = split.where("node = centre").select("key", F.col("label").alias("main"))
         split = split.join(centres, "key").withColumn("outside", F.col("label") != F.col("main")).checkpoint()

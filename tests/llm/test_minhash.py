@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tablecraft.llm.minhash import linked, minima, near_duplicates
+from tablecraft.llm.minhash import bits_of, linked, minima, near_duplicates, packed, unpacked
 
 
 def shingles(text, words):
@@ -65,5 +65,6 @@ def test_repeated_and_null_ids_and_no_rows(spark):
 def test_sets_with_one_label_still_lead_to_others():
     """Two sets known to be connected: only the second is similar to the third."""
     sets = [np.arange(start, start + 100, dtype=np.uint64) << np.uint64(40) for start in (0, 50, 55)]
-    least = np.array([minima(s).astype(np.uint8) for s in sets])
-    assert linked(np.array([1, 1, 3]), least, sets, 80) == [(1, 2)]
+    bits = np.array([bits_of(minima(s)) for s in sets])
+    assert linked(np.array([1, 1, 3]), bits, sets, 80) == [(1, 2)]
+    assert all((unpacked(packed(s)) == s).all() for s in sets)
