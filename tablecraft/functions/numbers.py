@@ -11,23 +11,39 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.text import _col, empty_as_null, strip_whitespace
 
-# Wide enough for any integer text that could still fit in INT, with a fraction kept for truncation.
-_WIDE_DECIMAL = "decimal(38,18)"
-
 # Decimal text: digits with at most one point, exponent form allowed. Casts alone would also
 # take 'NaN', 'Infinity', type suffixes as in '12f', and hexadecimal numbers.
 DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_FRACTION = r"\A([+-]?[0-9]+)\.[0-9]*\z"
+_FEW_DIGITS = r"\A[0-9]{1,9}\z"
+_PARTS = r"\A([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+# More digits than any integer type holds.
+_MOST_ZEROS = 40
+
+
+def _integer_digits(text: Column) -> Column:
+    """The integer part of decimal text as digits with a sign, the exponent applied."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3, 4))
+    # An exponent beyond INT moves all digits away or needs more zeros than fit anyway.
+    huge = F.when(exponent.startswith("-"), -(2**30)).otherwise(2**30)
+    shift = F.when(exponent == "", 0).otherwise(F.coalesce(exponent.try_cast("int"), huge))
+    shift = F.greatest(F.least(shift, F.lit(2**30)), F.lit(-(2**30)))
+    zeros = F.repeat(F.lit("0"), F.least(shift - F.length(fraction), F.lit(_MOST_ZEROS)))
+    longer = F.concat(whole, F.substring(fraction, F.lit(1), shift), zeros)
+    shorter = F.substring(whole, F.lit(1), F.greatest(F.length(whole) + shift, F.lit(0)))
+    return F.concat(sign, F.lit("0"), F.when(shift > 0, longer).otherwise(shorter))
 
 
 def text_to_int(c: str | Column, type_name: str = "int") -> Column:
     """Text read as a decimal number (exponent form allowed) and truncated toward zero.
 
     Surrounding white space is ignored. Non-numbers and values outside the integer type give NULL.
-    Going through a wide decimal keeps '12.7' (12) and '1e2' (100), which a direct cast loses.
+    Texts of a few digits, which nearly all are, take one test and a cast.
     """
-    whole = F.regexp_replace(strip_whitespace(c), _FRACTION, "$1")  # a cast may round a long fraction up
-    return whole.try_cast(_WIDE_DECIMAL).try_cast(type_name)
+    text = strip_whitespace(c)
+    return (
+        F.when(text.rlike(_FEW_DIGITS), text.try_cast(type_name))
+        .when(text.rlike(DECIMAL_PATTERN), _integer_digits(text).try_cast(type_name))
+    )
 
 
 def text_to_float(c: str | Column, type_name: str = "float") -> Column:

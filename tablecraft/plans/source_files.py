@@ -3,7 +3,8 @@
 The publishers of movement reports, of the airfield register, of listings and of states name
 columns in their own way, and have changed the order of columns and the case of names over time.
 Each file is matched by name here, whatever its order and case, and gets the column names that
-curation reads. A file that lacks a column fails the load, and the tables stay as they were.
+curation reads. A file that lacks a column fails the load, and the tables stay as they were. Lines
+with missing or extra fields are set aside in ``<table>_rejected``.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.operators import drop_columns, fill_nulls, rename_columns, select_columns, union_by_name
 from tablecraft.plans.aviation import curate_airports, curate_movements
-from tablecraft.plans.refresh import typed_listings
+from tablecraft.plans.refresh import publish_lines, typed_listings
 from tablecraft.plans.rentals import curate_rentals
-from tablecraft.sources import publish_table, read_csv_declared, read_csv_strings, scan_table, text_schema
+from tablecraft.sources import read_csv_lines, read_csv_strings, scan_table, whole_lines
+from tablecraft.sources.csv import BROKEN_LINE, LANDED_FILE
 
 # Publisher's column name: name in this library.
 MOVEMENT_NAMES = {
@@ -92,16 +94,17 @@ def read_named(spark: SparkSession, path: str, names: Mapping[str, str], sep: st
     """The text columns of the files at ``path``, renamed by ``names`` and in its order.
 
     Names match in upper or lower case; columns that ``names`` lacks are left out. Fails with the
-    names of missing columns. Files below one path must share one layout, which is checked.
+    names of missing columns. Files below one path must share one layout, which is checked. Broken lines
+    are marked as by ``read_csv_lines``.
     """
     header = read_csv_strings(spark, path, sep).columns
     found = {column.lower(): column for column in header}
     missing = [name for name in names if name.lower() not in found]
     if missing:
         raise ValueError(f"{path}: header lacks expected columns {missing}")
-    lines = read_csv_declared(spark, path, text_schema(header), sep)
+    lines = read_csv_lines(spark, path, header, sep)
     renamed = rename_columns(lines, {found[name.lower()]: own for name, own in names.items()})
-    return select_columns(renamed, list(names.values()))
+    return select_columns(renamed, [*names.values(), BROKEN_LINE, LANDED_FILE])
 
 
 def load_source_movements(
@@ -121,9 +124,9 @@ def load_source_movements(
     extracts = [read_named(spark, path, MOVEMENT_NAMES, sep) for path in movement_files]
     lines = drop_columns(union_by_name(*extracts), ["data_quality"])
     # The publisher leaves the count of a flight without passengers empty.
-    lines = fill_nulls(lines, {"passengers": "0"})
-    publish_table(curate_movements(lines), movements_table, root, partition_by=("flight_date",))
-    publish_table(curate_airports(register), airports_table, root)
+    curate = lambda whole: curate_movements(fill_nulls(whole, {"passengers": "0"}))
+    publish_lines(lines, curate, movements_table, root, partition_by=("flight_date",))
+    publish_lines(register, curate_airports, airports_table, root)
     return scan_table(spark, movements_table)
 
 
@@ -137,7 +140,8 @@ def load_source_rentals(
     state_sep: str = ";",
 ) -> DataFrame:
     """Replaces the rentals table from the publishers' files and returns it."""
-    listings = typed_listings(read_named(spark, listing_files, LISTING_NAMES, listing_sep))
+    listings = read_named(spark, listing_files, LISTING_NAMES, listing_sep)
     states = read_named(spark, state_file, STATE_NAMES, state_sep)
-    publish_table(curate_rentals(listings, states), rentals_table, root)
+    curate = lambda whole: curate_rentals(typed_listings(whole), whole_lines(states))
+    publish_lines(listings, curate, rentals_table, root, register=states)
     return scan_table(spark, rentals_table)

@@ -1,25 +1,31 @@
 """Sources and sinks: Parquet tables, delimited text and catalog tables."""
 
 from tablecraft.sources.csv import (
+    broken_lines,
     check_header,
     read_csv_declared,
     read_csv_inferred,
+    read_csv_lines,
     read_csv_strings,
     text_schema,
+    whole_lines,
 )
 from tablecraft.sources.export import export_csv, read_exported_csv
 from tablecraft.sources.tables import append_table, publish_table, read_table, scan_table
 
 __all__ = [
     "append_table",
+    "broken_lines",
     "check_header",
     "export_csv",
     "publish_table",
     "read_csv_declared",
     "read_csv_inferred",
+    "read_csv_lines",
     "read_csv_strings",
     "read_exported_csv",
     "read_table",
     "scan_table",
     "text_schema",
+    "whole_lines",
 ]

@@ -6,6 +6,7 @@ from tablecraft.streaming.movements import (
     ingest_new_files,
     loaded_files,
     read_landing_stream,
+    set_aside_broken_lines,
     start_daily_airport_counts,
     start_movement_curation,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "ingest_new_files",
     "loaded_files",
     "read_landing_stream",
+    "set_aside_broken_lines",
     "start_daily_airport_counts",
     "start_movement_curation",
 ]
