@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of input tables.
 
 Each job takes a session and the folder holding the input Parquet tables
-(``flight_movements``, ``airport_details``, ``car_listings``, ``state_geo``), reads the whole
+(``flight_movements``, ``airport_details``, ``car_listings``, ``state_geo``, ``tower_log``), reads the whole
 tables and returns a lazy DataFrame. Curation is part of every plan, so Catalyst prunes the
 columns and pushes the filters of each report down to the raw scans.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import aviation, aviation_reports, positions, rate_model, rentals, traffic
+from tablecraft.plans import airlines, aviation, aviation_reports, fleets, flights, positions, rate_model, rentals, traffic
 from tablecraft.session import scratch_path
 from tablecraft.sources import read_table
 
@@ -18,6 +18,7 @@ MOVEMENTS = "flight_movements"
 AIRPORTS = "airport_details"
 LISTINGS = "car_listings"
 STATES = "state_geo"
+TOWERS = "tower_log"
 
 
 def raw_movements(spark: SparkSession, tables: str) -> DataFrame:
@@ -329,3 +330,55 @@ def daily_rate_model(spark: SparkSession, tables: str) -> DataFrame:
 def daily_rate_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out mean absolute error of the daily-rate model next to a median baseline."""
     return rate_model.held_out_error(rate_model.train_and_score(curate_rentals(spark, tables)))
+
+
+def airport_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """Airports by their importance in the route network."""
+    return traffic.airport_importance(curate_movements(spark, tables))
+
+
+def nearest_active_airfields(spark: SparkSession, tables: str) -> DataFrame:
+    """The three nearest airfields with traffic for each airfield without."""
+    return traffic.nearest_active_airfields(curate_movements(spark, tables), curate_airports(spark, tables))
+
+
+def traffic_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    """Movements and passengers by province, airline and month, with all subtotals and the grand total."""
+    return traffic.traffic_subtotals(curate_movements(spark, tables), curate_airports(spark, tables))
+
+
+def models_listed_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Sets of vehicle models that many owners list together."""
+    return fleets.models_listed_together(curate_rentals(spark, tables))
+
+
+# Messages of control towers.
+
+
+def match_flights(spark: SparkSession, tables: str) -> DataFrame:
+    """Take-offs with their landing at the other end, and how late both were."""
+    return flights.match_flights(read_table(spark, tables, TOWERS))
+
+
+def route_punctuality(spark: SparkSession, tables: str) -> DataFrame:
+    """How late the flights of each route leave and arrive, per month."""
+    return flights.route_punctuality(match_flights(spark, tables))
+
+
+def fastest_connections(spark: SparkSession, tables: str) -> DataFrame:
+    """The fastest journey with one change between any two airports, next to the fastest direct flight."""
+    matched = scratch_path(spark, "flights")
+    match_flights(spark, tables).write.parquet(matched)
+    return flights.fastest_connections(spark.read.parquet(matched))
+
+
+def correct_airline_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Mistyped airline names, and the name that was probably meant."""
+    return airlines.correct_airline_names(curate_movements(spark, tables), read_table(spark, tables, TOWERS))
+
+
+def aircraft_models_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct aircraft models per airline in the twelve months up to each month, from stored summaries."""
+    summaries = scratch_path(spark, "fleet-summaries")
+    airlines.store_fleet_summaries(curate_movements(spark, tables), summaries)
+    return airlines.aircraft_models_by_year(spark, summaries)

@@ -19,7 +19,7 @@ from tablecraft.operators.filters import (
     filter_in,
     filter_numeric_range,
 )
-from tablecraft.operators.graph import connected_components, hop_distance, undirected_edges
+from tablecraft.operators.graph import connected_components, hop_distance, node_importance, undirected_edges
 from tablecraft.operators.joins import (
     enrich_with_lookup,
     full_outer_join,
@@ -71,6 +71,7 @@ __all__ = [
     "first_by_largest",
     "full_outer_join",
     "hop_distance",
+    "node_importance",
     "rename_columns",
     "route_by_case",
     "sanitize_column_names",

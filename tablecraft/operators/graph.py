@@ -119,3 +119,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("component_size"))
     return labels.join(sizes, "component").select("code", "component", "component_size")
+
+
+def node_importance(
+    edges: DataFrame, source: str, target: str, weight: str, damping: float = 0.85, error: float = 1e-5, rounds_at_once: int = 12
+) -> DataFrame:
+    """(code, score): the share of visits of each node by one who follows edges in proportion to their weight.
+
+    With probability 1 - ``damping``, and from nodes without edges, the walk goes on at any node with equal
+    chances. ``edges`` are distinct and their weights positive. Both cases give every node the same
+    amount, so scores are found for an amount of 1 and divided by their sum. Rounds go on until no
+    score can change by more than a share of ``error``; several rounds are one plan.
+    """
+    checkpoint_root(edges.sparkSession)
+    out = edges.groupBy(source).agg(F.sum(weight).alias("out"))
+    steps = edges.join(out, source).select(
+        F.col(source).alias("from"), F.col(target).alias("to"), (damping * F.col(weight) / F.col("out")).alias("share")
+    )
+    codes = steps.select(F.explode(F.array("from", "to")).alias("code")).distinct()
+    # A step of every node to itself that passes nothing on keeps nodes that no edge leads to.
+    steps = steps.unionByName(codes.select(F.col("code").alias("from"), F.col("code").alias("to"), F.lit(0.0).alias("share"))).checkpoint()
+    scores = codes.withColumn("score", F.lit(1.0)).checkpoint()
+    left = damping**rounds_at_once
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(rounds_at_once):
+            passed = steps.join(scores.withColumnRenamed("code", "from"), "from").groupBy(F.col("to").alias("code"))
+            scores = passed.agg((1 + F.sum(F.col("score") * F.col("share"))).alias("score"))
+        scores = scores.checkpoint()
+        # All changes to come add up to less than those of the last rounds times this factor; no score is below 1.
+        state = scores.join(before, "code").agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("changed"), F.sum("score").alias("total")).first()
+        if (state["changed"] or 0) * left / (1 - left) <= error:
+            return scores.select("code", (F.col("score") / F.lit(state["total"] or 1.0)).alias("score"))

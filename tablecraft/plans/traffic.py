@@ -6,14 +6,16 @@ Each analysis first reduces movements to days, months or routes; all later steps
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import month_start
 from tablecraft.functions.numbers import text_to_float
-from tablecraft.operators import drop_placeholders, enrich_with_lookup, filter_equals
+from tablecraft.operators import drop_placeholders, enrich_with_lookup, filter_equals, node_importance
 from tablecraft.plans.aviation import TAKE_OFF, with_curated
+from tablecraft.session import checkpoint_root
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -142,6 +144,76 @@ def airport_movement_forecast(
 
 # DuckDB reference SQL over the raw tables, used by the tests to check the Spark plans.
 
+def airport_importance(m: DataFrame) -> DataFrame:
+    """(code, score): how often one who keeps taking flights, each as likely as any other, is at each airport.
+
+    Take-offs are counted per route first; the rounds work on routes.
+    """
+    ends = (F.col("airport").isNotNull()) & F.col("other_airport").isNotNull() & (F.col("airport") != F.col("other_airport"))
+    flights = filter_equals(m, "movement_type", TAKE_OFF).where(ends)
+    routes = flights.groupBy("airport", "other_airport").agg(F.count(F.lit(1)).alias("flights"))
+    return node_importance(routes, "airport", "other_airport", "flights")
+
+
+def nearest_active_airfields(m: DataFrame, airports: DataFrame, count: int = 3) -> DataFrame:
+    """For each airfield without movements the ``count`` nearest with some: (airport, rank, nearest, distance_km).
+
+    Positions are points of a sphere in space, which is cut into cubes. A search looks at the cube of an
+    airfield and those around it, which hold all points up to a cube's side away. Airfields with too few
+    neighbours within that distance search again with cubes of twice the side.
+    """
+    checkpoint_root(m.sparkSession)
+    active = m.select("airport").distinct().withColumn("active", F.lit(True))
+    lat, lon = F.radians("position.lat"), F.radians("position.lon")
+    points = _positions(airports).join(active, "airport", "left").select(
+        "airport", "position", "active", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")
+    )
+    points = points.checkpoint()
+    waiting = points.where("active is null")
+    targets = points.where("active").select(F.col("airport").alias("nearest"), F.col("position").alias("there"), "x", "y", "z")
+    by_distance = Window.partitionBy("airport").orderBy("distance_km", "nearest")
+    km = great_circle_km(F.col("position.lat"), F.col("position.lon"), F.col("there.lat"), F.col("there.lon"))
+    around = F.array(*[F.lit(step) for step in (-1, 0, 1)])
+    found, side = None, 1 / 64
+    while True:
+        cube = lambda c: F.floor(F.col(c) / side)
+        cells = targets.select("nearest", "there", cube("x").alias("i"), cube("y").alias("j"), cube("z").alias("k"))
+        seeking = waiting
+        for c, name in (("x", "i"), ("y", "j"), ("z", "k")):
+            seeking = seeking.withColumn("step", F.explode(around)).withColumn(name, cube(c) + F.col("step"))
+        ranked = seeking.join(cells, ["i", "j", "k"]).withColumn("distance_km", km).withColumn("rank", F.row_number().over(by_distance))
+        # The arc above a chord of one side; a little less, so that rounding can't hide a neighbour.
+        sure = 2 * EARTH_RADIUS_KM * math.asin(min(side / 2, 1.0)) * (1 - 1e-9)
+        enough = F.lit(True) if side > 2 else F.col("distance_km") <= sure
+        near = ranked.where((F.col("rank") <= count) & enough).select("airport", "rank", "nearest", "distance_km")
+        done = near.groupBy("airport").count().where(F.col("count") == count)
+        settled = (near if side > 2 else near.join(done, "airport", "left_semi")).checkpoint()
+        found = settled if found is None else found.unionByName(settled)
+        waiting = waiting.join(settled, "airport", "left_anti").checkpoint()
+        if side > 2 or waiting.isEmpty():
+            return found
+        side *= 2
+
+
+def traffic_subtotals(m: DataFrame, airports: DataFrame) -> DataFrame:
+    """Movements and passengers by province, airline and month with all subtotals.
+
+    ``all_provinces``, ``all_airlines`` and ``all_months`` mark the columns that a row sums over. Movements are
+    summed per airport, airline and month first, so only these sums are grouped eight ways.
+    """
+    sums = m.groupBy("airport", "airline", month_start("flight_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("passengers").alias("passengers")
+    )
+    placed = enrich_with_lookup(sums, airports, "airport", "airport", ["province"], how="left")
+    return placed.cube("province", "airline", "month").agg(
+        (F.grouping("province") == 1).alias("all_provinces"),
+        (F.grouping("airline") == 1).alias("all_airlines"),
+        (F.grouping("month") == 1).alias("all_months"),
+        F.sum("movements").alias("movements"),
+        F.sum("passengers").alias("passengers"),
+    )
+
+
 AIRLINE_PASSENGER_KM_SQL = with_curated("""
 , read AS (
     SELECT airport, TRY_CAST(replace(latitude, ',', '.') AS DOUBLE) AS lat,
@@ -181,3 +253,29 @@ SELECT airport, MIN(day) AS first_day, MAX(day) AS last_day, CAST(COUNT(*) AS IN
        MAX(day) = (SELECT day FROM latest) AS ongoing
 FROM silent GROUP BY airport, run
 """)
+
+NEAREST_ACTIVE_AIRFIELDS_SQL = with_curated("""
+, read AS (
+    SELECT airport, TRY_CAST(trim(replace(latitude, ',', '.')) AS DOUBLE) AS lat, TRY_CAST(trim(replace(longitude, ',', '.')) AS DOUBLE) AS lon
+    FROM airports
+), placed AS (
+    SELECT *, airport IN (SELECT airport FROM movements WHERE airport IS NOT NULL) AS active
+    FROM read WHERE isfinite(lat) AND isfinite(lon)
+), pairs AS (
+    SELECT a.airport, b.airport AS nearest, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+    FROM placed a JOIN placed b ON NOT a.active AND b.active
+)
+SELECT airport, CAST(ROW_NUMBER() OVER (PARTITION BY airport ORDER BY distance_km, nearest) AS INTEGER) AS rank, nearest, distance_km
+FROM pairs QUALIFY rank <= 3
+""")
+
+TRAFFIC_SUBTOTALS_SQL = with_curated("""
+, placed AS (
+    SELECT a.province, m.airline, CAST(date_trunc('month', m.flight_date) AS DATE) AS month, m.passengers
+    FROM movements m LEFT JOIN airports a USING (airport)
+)
+SELECT province, airline, month, GROUPING(province) = 1 AS all_provinces, GROUPING(airline) = 1 AS all_airlines,
+       GROUPING(month) = 1 AS all_months, COUNT(*) AS movements, CAST(SUM(passengers) AS BIGINT) AS passengers
+FROM placed GROUP BY CUBE (province, airline, month)
+""")

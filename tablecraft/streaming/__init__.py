@@ -10,6 +10,11 @@ from tablecraft.streaming.movements import (
     start_daily_airport_counts,
     start_movement_curation,
 )
+from tablecraft.streaming.towers import (
+    read_silences,
+    start_silence_alerts,
+    start_unrepeated_messages,
+)
 
 __all__ = [
     "RAW_MOVEMENT_SCHEMA",
@@ -17,7 +22,10 @@ __all__ = [
     "ingest_new_files",
     "loaded_files",
     "read_landing_stream",
+    "read_silences",
     "set_aside_broken_lines",
     "start_daily_airport_counts",
     "start_movement_curation",
+    "start_silence_alerts",
+    "start_unrepeated_messages",
 ]

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("flight_movements", "airport_details", "car_listings", "state_geo")
+TABLES = ("flight_movements", "airport_details", "car_listings", "state_geo", "tower_log", "register_changes")
 
 
 def data_root() -> str:

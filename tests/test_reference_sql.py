@@ -6,7 +6,7 @@ import pytest
 
 from helpers import bag_difference, tables_dir
 from tablecraft import jobs
-from tablecraft.plans import aviation, aviation_reports, rentals, traffic
+from tablecraft.plans import airlines, aviation, aviation_reports, flights, rentals, traffic
 
 CASES = [
     (jobs.curate_movements, aviation.CURATED_MOVEMENTS_SQL),
@@ -47,6 +47,12 @@ CASES = [
     (jobs.airport_monthly_growth, aviation_reports.AIRPORT_MONTHLY_GROWTH_SQL),
     (jobs.airline_passenger_km, traffic.AIRLINE_PASSENGER_KM_SQL),
     (jobs.airport_silent_periods, traffic.AIRPORT_SILENT_PERIODS_SQL),
+    (jobs.nearest_active_airfields, traffic.NEAREST_ACTIVE_AIRFIELDS_SQL),
+    (jobs.traffic_subtotals, traffic.TRAFFIC_SUBTOTALS_SQL),
+    (jobs.correct_airline_names, airlines.CORRECT_AIRLINE_NAMES_SQL),
+    (jobs.match_flights, flights.MATCH_FLIGHTS_SQL),
+    (jobs.route_punctuality, flights.ROUTE_PUNCTUALITY_SQL),
+    (jobs.fastest_connections, flights.FASTEST_CONNECTIONS_SQL),
     (jobs.fleet_age_by_state, rentals.FLEET_AGE_BY_STATE_SQL),
     (jobs.enrich_listings_with_states, rentals.ENRICH_LISTINGS_WITH_STATES_SQL),
     (jobs.rentals_states_outer_join, rentals.RENTALS_STATES_OUTER_JOIN_SQL),
