@@ -11,13 +11,14 @@ from tablecraft.sources.csv import (
     whole_lines,
 )
 from tablecraft.sources.export import export_csv, read_exported_csv
-from tablecraft.sources.tables import append_table, publish_table, read_table, scan_table
+from tablecraft.sources.tables import append_table, publish_parts, publish_table, read_table, scan_table
 
 __all__ = [
     "append_table",
     "broken_lines",
     "check_header",
     "export_csv",
+    "publish_parts",
     "publish_table",
     "read_csv_declared",
     "read_csv_inferred",

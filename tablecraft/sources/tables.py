@@ -8,6 +8,7 @@ versions stay in the catalog and on storage for rollback until a retention proce
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Property of a published view that names the table behind it.
 _STORED_IN = "tablecraft.stored_in"
+# Property of a view published in parts: which version holds which parts.
+_PARTS = "tablecraft.parts"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,8 +44,11 @@ def _stored_table(spark: SparkSession, name: str) -> str:
     """The table that holds the rows of ``name``: the latest version if it was published, else itself."""
     if spark.catalog.getTable(name).tableType != "VIEW":
         return name
-    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").collect()}
-    return properties.get(_STORED_IN, name)
+    return _properties(spark, name).get(_STORED_IN, name)
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").collect()}
 
 
 def append_table(df: DataFrame, name: str, by_name: bool = True) -> None:
@@ -97,3 +103,43 @@ def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[st
         f"AS SELECT {', '.join(_quoted(c) for c in df.columns)} FROM {_quoted(stored)}"
     )
     return location
+
+
+def publish_parts(df: DataFrame, name: str, part: str, location: str | None = None) -> None:
+    """Replaces those parts of table ``name`` that ``df`` has rows for, and leaves all others as they are.
+
+    ``part`` is a column of few dates or numbers, such as the month; its NULLs are a part too. The first
+    call creates the table and names its ``location``. Rows are written beside the current ones, then
+    the view changes over to them in one statement, so readers find either the old or the new parts.
+    """
+    _check_name(name)
+    spark, stored = df.sparkSession, f"{name}_parts"
+    known = spark.catalog.tableExists(name)
+    if known == (location is not None):
+        raise ValueError(f"{name}: name a location for a new table, and only then")
+    version = uuid.uuid4().hex
+    columns = [c for c in df.columns if c != part]
+    if not known:
+        fields = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in df.select(*columns, part).schema)
+        spark.sql(
+            f"CREATE TABLE {_quoted(stored)} ({fields}, version STRING) USING parquet "
+            f"PARTITIONED BY (version, {_quoted(part)}) LOCATION '{location}'"
+        )
+        held: dict[str, list[str]] = {}
+    else:
+        properties = _properties(spark, name)
+        held, location = json.loads(properties[_PARTS]), properties[f"{_PARTS}.location"]
+    written = f"{location}/version={version}"
+    df.hint("rebalance", part).write.partitionBy(part).parquet(written)
+    spark.catalog.recoverPartitions(stored)
+    found = [row["partition"] for row in spark.sql(f"SHOW PARTITIONS {_quoted(stored)}").collect()]
+    new = [text.split(f"/{part}=", 1)[1] for text in found if text.startswith(f"version={version}/")]
+    held = {v: [p for p in parts if p not in new] for v, parts in held.items()} | {version: new}
+    held = {v: parts for v, parts in held.items() if parts}
+
+    value = f"coalesce(CAST({_quoted(part)} AS STRING), '__HIVE_DEFAULT_PARTITION__')"
+    current = [f"(version = '{v}' AND {value} IN ({', '.join(map(repr, parts))}))" for v, parts in held.items()]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_quoted(name)} TBLPROPERTIES ('{_PARTS}' = '{json.dumps(held)}', '{_PARTS}.location' = '{location}') "
+        f"AS SELECT {', '.join(_quoted(c) for c in df.columns)} FROM {_quoted(stored)} WHERE {' OR '.join(current) or 'false'}"
+    )

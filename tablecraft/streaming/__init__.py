@@ -5,6 +5,7 @@ from tablecraft.streaming.movements import (
     daily_airport_counts,
     ingest_new_files,
     loaded_files,
+    read_daily_airport_counts,
     read_landing_stream,
     set_aside_broken_lines,
     start_daily_airport_counts,
@@ -21,6 +22,7 @@ __all__ = [
     "daily_airport_counts",
     "ingest_new_files",
     "loaded_files",
+    "read_daily_airport_counts",
     "read_landing_stream",
     "read_silences",
     "set_aside_broken_lines",

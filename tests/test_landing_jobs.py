@@ -26,6 +26,7 @@ from tablecraft.sources import (
 from tablecraft.streaming import (
     ingest_new_files,
     loaded_files,
+    read_daily_airport_counts,
     start_daily_airport_counts,
     start_movement_curation,
 )
@@ -165,7 +166,7 @@ def test_daily_counts_stream_counts_late_lines(spark, work):
     start_daily_airport_counts(spark, landing, result, checkpoint).awaitTermination()
     _write(landing, "b.csv", LINES_B, mtime=1_700_000_100)
     start_daily_airport_counts(spark, landing, result, checkpoint).awaitTermination()
-    got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in spark.read.parquet(result).collect()}
+    got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in read_daily_airport_counts(spark, result).collect()}
     assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}
 
 
@@ -250,5 +251,5 @@ def test_daily_counts_stream_restarts_to_the_same_result(spark, work):
         first.awaitTermination(0.5)
     first.stop()
     start_daily_airport_counts(spark, landing, result, checkpoint, max_files_per_trigger=1).awaitTermination()
-    got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in spark.read.parquet(result).collect()}
+    got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in read_daily_airport_counts(spark, result).collect()}
     assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pytest
@@ -115,11 +116,20 @@ def test_only_changed_months_are_rebuilt(spark, work):
     early = [line("5/1/2022", 1), line("5/1/2022", 1), line("5/2/2022", 1), line("n/a", 1)]
     late = [line("6/2/2022", 20), line("n/a", 20), line("1/3/2022", 20)]
     refresh.create_monthly_movements(spark.createDataFrame(early, schema), "by_month", f"{work}/by_month")
-    january = f"{work}/by_month/month=2022-01-01"
-    before = sorted(os.listdir(january))
+    files = lambda: spark.table("by_month").where("month = '2022-01-01'").select(F.input_file_name()).distinct().collect()
+    before, counts, done = files(), set(), threading.Event()
+
+    def read_on():
+        while not done.is_set():
+            counts.add(spark.table("by_month").count())
+
+    reader = ThreadPoolExecutor(1).submit(read_on)
     for _ in range(2):
         months = refresh.refresh_changed_months(spark.createDataFrame(early + late, schema), datetime(2022, 6, 10, tzinfo=timezone.utc), "by_month")
         assert {(str(m), n, added) for m, n, added in months.collect()} == {
             ("2022-01-01", 2, 0), ("2022-02-01", 2, 1), ("2022-03-01", 1, 1), ("None", 2, 1)
         }
-        assert sorted(os.listdir(january)) == before
+        assert files() == before
+    done.set()
+    reader.result()
+    assert counts == {len(early), len(early + late)}
