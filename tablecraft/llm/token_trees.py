@@ -43,14 +43,23 @@ class CountTree:
     @classmethod
     def over(cls, chars: np.ndarray, tokens: np.ndarray) -> CountTree:
         """The tree of a text's pre-tokens, given the characters and tokens of each."""
-        starts = np.arange(0, len(chars), LEAF)
-        width = 1 << max(0, len(starts) - 1).bit_length()
-        tree = cls(*np.zeros((2, 2 * width), np.int64))
-        if len(starts):
-            tree.sums[:, width : width + len(starts)] = np.add.reduceat([chars, tokens], starts, axis=1)
-        tree._add_up(width, 2 * width)
+        tree = cls(*np.zeros((2, 2), np.int64))
+        tree._build(cls._leaves(chars, tokens))
         return tree
 
+    @staticmethod
+    def _leaves(chars: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The sums of each ``LEAF`` pre-tokens."""
+        starts = np.arange(0, len(chars), LEAF)
+        return np.add.reduceat([chars, tokens], starts, axis=1) if len(starts) else np.zeros((2, 0), np.int64)
+
+    def _build(self, leaves: np.ndarray) -> None:
+        n = leaves.shape[1]
+        width = 1 << max(0, n - 1).bit_length()
+        self.sums = np.zeros((2, 2 * width), np.int64)
+        self.sums[:, width : width + n] = leaves
+        self._add_up(width, 2 * width)
+
     @property
     def n_tokens(self) -> int:
         return int(self.sums[1, 1])
@@ -99,6 +108,11 @@ class CountTree:
             last += 1
             end += int(self.sums[0, self.width + last])
         counts = np.array([_count(path, word) for word in pieces.words], np.int64)[pieces.number[:n]]
+        if n > 2 * LEAF * (last - first + 1):  # the leaves have grown, so new ones take their place
+            leaves = self.sums[:, self.width :]
+            used = leaves[:, : 1 + max([last, *np.flatnonzero(leaves[0])[-1:]])]
+            self._build(np.hstack([used[:, :first], self._leaves(pieces.lengths[:n], counts), used[:, last + 1 :]]))
+            return new, end + grown - begin
         shares = np.linspace(0, n, last - first + 2).astype(int)
         for k, values in enumerate((pieces.lengths[:n], counts)):
             total = np.concatenate([[0], np.cumsum(values)]).astype(np.int64)
@@ -108,7 +122,11 @@ class CountTree:
 
 
 def with_trees(docs: DataFrame, path: str, tree: str = "tree", text: str = "text") -> DataFrame:
-    """``docs`` with the tree of each text in a new column; ``path`` is the BPE vocabulary file."""
+    """``docs`` with the tree of each text in column ``tree``, which replaces one of that name.
+
+    ``path`` is the BPE vocabulary file.
+    """
+    docs = docs.drop(tree)
 
     def built(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_blocks(batches, text, BLOCK_BYTES):

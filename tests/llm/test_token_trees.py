@@ -39,3 +39,16 @@ def test_encodes_only_around_the_edit(spark):
     row = recount(with_trees(docs, default_vocabulary()), default_vocabulary()).first()
     assert row.n_chars_encoded < 1500
     assert recount(with_trees(docs.limit(0), default_vocabulary()), default_vocabulary()).count() == 0
+
+
+def test_grown_text_is_still_encoded_in_parts(spark):
+    """A text that was built by insertions, in a table that already has a column named tree."""
+    edits = [(k * 40_000, 0, "one two three " * 3000) for k in range(5)]
+    docs = spark.createDataFrame([(1, "", edits, "x")], "doc_id int, text string, edits array<struct<start:int,deleted:int,inserted:string>>, Tree string")
+    path = default_vocabulary()
+    grown = recount(with_trees(docs, path), path)
+    again = spark.createDataFrame([(1, [(100_000, 1, "x")])], "doc_id int, edits array<struct<start:int,deleted:int,inserted:string>>")
+    row = recount(grown.select("doc_id", "text", "tree").join(again, "doc_id"), path).first()
+    tokenizer = Tokenizer.from_file(path)
+    assert row.n_tokens == len(tokenizer.encode(row.text, add_special_tokens=False).ids)
+    assert row.n_chars > 200_000 and row.n_chars_encoded < 3000
