@@ -1,8 +1,8 @@
 """Rentals pipeline: vehicle listings and the state register to the curated rentals table,
 and the reports over it.
 
-The state register is small and fixed, so it joins by broadcast (after a size check) and
-listings never shuffle for the join. The excluded state is filtered on the listing side
+Spark broadcasts the state register while it is below its size limit, so listings don't shuffle for
+the join. The excluded state is filtered on the listing side
 before the join, so the filter reaches the listing scan.
 """
 
