@@ -61,11 +61,11 @@ def score(
         counts = np.diff(np.append(new, len(ordered)))
         return np.concatenate([[_TOTAL], ordered[new]]), np.concatenate([[len(keys[0])], counts])
 
-    def ask(texts: pa.ChunkedArray, n_shards: int) -> list[bytes]:
+    def ask(texts: pa.ChunkedArray, n_shards: int) -> list[bytes | None]:
         keys, counts = counted(texts)
         bounds = _bounds(keys, n_shards)
         parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return [dump([dump(np.diff(keys[p], prepend=_TOTAL)), dump(counts[p])]) for p in parts]
+        return [dump([dump(np.diff(keys[p], prepend=_TOTAL)), dump(counts[p])]) if p.start < p.stop else None for p in parts]
 
     def answer(questions: list[bytes]) -> list[bytes]:
         parts = [[load(part) for part in load(body)] for body in questions]
@@ -75,9 +75,9 @@ def score(
         ends = np.cumsum([len(p[0]) for p in parts])
         return [dump(part) for part in np.split(totals[number], ends[:-1])]
 
-    def finish(rows: pa.Table, answers: list[bytes]) -> pa.Table:
+    def finish(rows: pa.Table, answers: list[bytes | None]) -> pa.Table:
         offsets, keys, ends = _ngrams(rows.column(text), order)
-        totals = np.concatenate([load(body) for body in answers])
+        totals = np.concatenate([load(body) for body in answers if body is not None])
         n_words = len(keys[0])
         logs = np.full(n_words, -np.log(max(int(totals[0]), 1)))
         seen = np.zeros(n_words, bool)

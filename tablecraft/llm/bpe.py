@@ -93,10 +93,10 @@ def encode(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text
         order = np.argsort(shard, kind="stable")
         return pieces, order, np.searchsorted(shard[order], np.arange(n_shards + 1)).tolist()
 
-    def ask(texts: pa.ChunkedArray, n_shards: int) -> list[bytes]:
+    def ask(texts: pa.ChunkedArray, n_shards: int) -> list[bytes | None]:
         pieces, order, bounds = words_by_shard(texts, n_shards)
         ordered = [pieces.words[k] for k in order.tolist()]
-        return [dump(ordered[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return [dump(ordered[a:b]) if a < b else None for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
     def answer(questions: list[bytes]) -> list[bytes]:
         known: dict[str, list[int]] = {}
@@ -111,9 +111,10 @@ def encode(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text
             answers.append(dump([dump(np.array([len(word) for word in ids], np.uint32)), dump(flat)]))
         return answers
 
-    def finish(rows: pa.Table, answers: list[bytes]) -> pa.Table:
+    def finish(rows: pa.Table, answers: list[bytes | None]) -> pa.Table:
         pieces, order, _ = words_by_shard(rows.column(text), len(answers))
-        parts = [[load(part) for part in load(body)] for body in answers]
+        parts = [[load(part) for part in load(body)] for body in answers if body is not None]
+        parts = parts or [[np.zeros(0, np.uint32)] * 2]
         lengths = np.empty(len(order), np.int64)
         lengths[order] = np.concatenate([p[0] for p in parts])
         starts = np.empty(len(order), np.int64)

@@ -109,20 +109,29 @@ def train(
     chooses. More than ``full_samples`` labels share the characters of that many, with fewer for
     each. The bounds keep the automata small enough to send to all tasks.
     """
-    n_labels = labelled.select(F.col(lang).cast("string")).distinct().count()
+    hashed = F.xxhash64(F.col(text))
+    labelled = labelled.where(F.col(text).isNotNull() & (F.col(lang).cast("string") != UNKNOWN))
+    sizes = labelled.groupBy(F.col(lang).cast("string").alias("lang")).agg(F.approx_count_distinct(hashed).alias("n")).collect()
+    n_labels = len(sizes)
     if n_labels > full_samples:
         characters = full_samples * texts_per_language * characters_per_text // n_labels
         texts_per_language = max(1, full_samples * texts_per_language // n_labels)
         characters_per_text = max(1, min(characters_per_text, characters // texts_per_language))
-    hashed = F.xxhash64(F.col(text))
+    # Hashes are spread evenly, so those below a limit hold the smallest ones that are wanted, with
+    # a wide margin, and few others: no task gets more of a language, however large the corpus.
+    wanted = 4 * texts_per_language + 100
+    limits = [(r.lang, -(1 << 63) + min((1 << 64) - 1, (wanted << 64) // max(r.n, 1))) for r in sizes]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, up_to long")
     offset = F.pmod(hashed, F.greatest(F.char_length(text) - characters_per_text, F.lit(1))) + 1
-    excerpts = labelled.where(F.col(text).isNotNull() & (F.col(lang).cast("string") != UNKNOWN)).select(
+    excerpts = labelled.select(
         F.col(lang).cast("string").alias("lang"),
         hashed.alias("chosen_by"),
         F.substring(F.col(text), offset.cast("int"), F.lit(characters_per_text)).alias("excerpt"),
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("chosen_by", "excerpt"))
-    chosen = excerpts.distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
+    # One row for each label, as in the model that all tasks get, so the limits can be broadcast.
+    near = excerpts.join(F.broadcast(limits), "lang").where(F.col("chosen_by") <= F.col("up_to")).drop("up_to")
+    chosen = near.distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
     by_language = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("excerpt")).alias("texts"))
     samples = sorted((r.lang, r.texts) for r in by_language.collect())
 

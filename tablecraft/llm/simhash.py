@@ -91,10 +91,11 @@ def near_links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
         F.struct(F.lit(number).alias("choice"), sum((F.shiftleft(bytes_[k], 8 * i) for i, k in enumerate(at)), F.lit(0).cast("long")).alias("shared"))
         for number, at in enumerate(choices)
     ]
-    # Each fingerprint makes many rows, so they are dealt out to all tasks before.
+    # Each fingerprint makes many rows, so they are dealt out to all tasks before. Rows that are dealt
+    # by fingerprint already would stay in few tasks, hence the hash.
     n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings = (
-        fingerprints.repartition(n_tasks, "fp")
+        fingerprints.repartition(n_tasks, F.xxhash64("fp"))
         .select("fp", F.explode(F.array(*keys)).alias("key"))
         .groupBy("key")
         .agg(F.collect_list("fp").alias("members"))
@@ -138,10 +139,15 @@ def one_of_each(
     All columns stay. Rows with equal ids are told apart by their text; of equal rows one stays.
     """
     checkpoint_root(docs.sparkSession)
-    fp, root, place = (free_name(docs, name) for name in ("fp", "root", "place"))
-    rows = with_fingerprint(docs, fp, text, shingle_words)
-    links = near_links(rows.select(F.col(fp).alias("fp")).distinct().checkpoint(), distance)
-    groups = connected(links).select(F.col("node").alias(fp), F.col("root").alias(root))
-    grouped = rows.join(groups, fp, "left").withColumn(root, F.coalesce(root, fp))
-    first = Window.partitionBy(root).orderBy(F.col(doc_id).asc_nulls_last(), F.col(text).asc_nulls_last())
-    return grouped.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1).select(*docs.columns)
+    # Rows are chosen by id, two hashes and fingerprint; texts move once, to meet the choice.
+    by_id, by_text, place = (free_name(docs, name) for name in ("by_id", "by_text", "place"))
+    hashes = [F.xxhash64(doc_id).alias(by_id), F.xxhash64(text).alias(by_text)]
+    rows = with_fingerprint(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), *hashes), "fp", "text", shingle_words)
+    rows = rows.drop("text").checkpoint()
+    groups = connected(near_links(rows.select("fp").distinct(), distance)).withColumnRenamed("node", "fp")
+    first = F.min(F.struct(F.col("id").isNull(), "id", by_text, by_id)).alias("first")
+    best = rows.groupBy("fp").agg(first).join(groups, "fp", "left").groupBy(F.coalesce("root", "fp")).agg(F.min("first").alias("first"))
+    chosen = best.select(f"first.{by_id}", f"first.{by_text}")
+    repeats = Window.partitionBy(by_id, by_text).orderBy(doc_id)
+    single = docs.select("*", *hashes).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    return single.join(chosen, [by_id, by_text], "left_semi").select(*docs.columns)
