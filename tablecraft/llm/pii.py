@@ -2,11 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers in the usual
 spelling. A bidirectional LSTM with CRF transitions learns from these spans, and from the same
-data in other spellings, to find more. It reads overlapping windows; the scores of all windows
-that see a character are averaged, and one decoding of the whole stretch settles the spans.
+data in other spellings, to find more, such as ``ann [at] mail [dot] com``. It reads overlapping
+windows; where two of them see a character its scores are averaged, and one decoding of the whole
+stretch settles the spans.
 
-Every kind of data has a digit or an at sign in it, so windows without either are not read:
-no span could come out of them.
+What the tagger finds must pass a check of its kind. No text can pass without a digit, an at sign
+or an ``at`` that stands for one, so stretches of text that have none of these are not read.
 """
 
 from __future__ import annotations
@@ -18,20 +19,28 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.llm import spellings
 from tablecraft.llm.spans import free_name, text_blocks
 from tablecraft.llm.tagger import Tagger, best_tags
 
 KINDS = ("email", "ip", "card", "phone")
 BLOCK_BYTES = 8 << 20
-WINDOW, STRIDE = 64, 32
-#: Symbols that the tagger tells apart; letters and other signs are grouped.
+WINDOW, STRIDE = 96, 72
+#: Signs that the tagger tells apart, next to letters; brackets of all shapes count as round ones.
 _SIGNS = "@.-_+%() :/,#\n"
-_MARK = re.compile("[0-9@]")
+#: At signs and dots as people spell them to hide an address from machines.
+_AT = r"(?: ?@ ?| ?[\[({<] ?(?:at|@) ?[\])}>] ?)"
+_DOT = r"(?: ?\. ?| ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_SPELLED_DOT = re.compile(_DOT, re.IGNORECASE)
+_SPELLED_EMAIL = re.compile(rf"[^\s@]+(?:{_AT}[\w-]+(?:{_DOT}[\w-]+)+| at [\w-]+(?: dot [\w-]+)+)", re.IGNORECASE)
+_MARK = re.compile(r"[0-9@]|[\[({<] ?at ?[\])}>]| at (?=[\w-]+ dot )", re.IGNORECASE)
+_NAME_BEFORE = re.compile(r"[^\s@]+(?: ?[\[({<]?| )\Z")
+_DATE = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}([-./ ])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])")
+_GROUPED = re.compile(r"\+?\(?[0-9](?:[ ()./_-]{0,3}[0-9])+")
 
 Span = tuple[str, int, int]
 
@@ -85,17 +94,22 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def _symbols(text: str) -> np.ndarray:
-    """A symbol for each character: 0 is kept for padding."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    table = np.full(128, 1, np.int64)  # other signs
+def _symbol_table() -> np.ndarray:
+    table = np.full(128, 1, np.uint8)  # other signs; 2 are digits, 3 letters outside ASCII
     table[ord("0") : ord("9") + 1] = 2
-    table[ord("a") : ord("z") + 1] = table[ord("A") : ord("Z") + 1] = 3
-    table[[ord(c) for c in _SIGNS]] = np.arange(len(_SIGNS)) + 5
-    return np.where(codes < 128, table[np.minimum(codes, 127)], 4)
+    table[ord("a") : ord("z") + 1] = table[ord("A") : ord("Z") + 1] = np.arange(26) + 4
+    table[[ord(c) for c in _SIGNS]] = np.arange(len(_SIGNS)) + 30
+    table[[ord(c) for c in "[{<"]], table[[ord(c) for c in "]}>"]] = table[ord("(")], table[ord(")")]
+    return table
+
+
+_SYMBOLS = _symbol_table()
 
 
-_N_SYMBOLS = 5 + len(_SIGNS)
+def _symbols(text: str) -> np.ndarray:
+    """A symbol for each character: 0 is kept for padding."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.where(codes < 128, _SYMBOLS[np.minimum(codes, 127)], np.uint8(3))
 
 
 def _tags(length: int, spans: list[Span]) -> np.ndarray:
@@ -107,126 +121,122 @@ def _tags(length: int, spans: list[Span]) -> np.ndarray:
     return tags
 
 
-def _respelled(rng: random.Random, kind: str, found: str) -> str:
-    """The same data in a spelling that the patterns do not know."""
-    if kind == "email":
-        return found.replace("@", rng.choice(["é@", "ß@", " @ ", "@"]), 1)
-    if kind == "card":
-        return rng.choice([".", "/", "  "]).join(re.findall(".{1,4}", _digits(found)))
-    if kind == "phone":
-        digits = _digits(found)
-        return rng.choice([f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"00{digits[:-7]} {digits[-7:-4]} {digits[-4:]}"])
-    return found
+def _excerpts(docs: DataFrame, text: str, max_texts: int) -> list[str]:
+    """Up to ``max_texts`` different excerpts, each around the first digit or at sign of a text."""
+    first = F.greatest(F.regexp_instr(F.col(text), F.lit("[0-9@]")) - 200, F.lit(1))
+    near = docs.where(F.col(text) != "").select(F.substring(F.col(text), first, F.lit(400)).alias("near"))
+    chosen = near.select(F.xxhash64("near").alias("chosen_by"), "near")
+    # Excerpts with data to learn from come first.
+    order = [F.when(F.col("near").rlike("[0-9@]"), 0).otherwise(1), "chosen_by", "near"]
+    return [r.near for r in chosen.distinct().orderBy(*order).limit(max_texts).collect()]
 
 
-def _made_examples(rng: random.Random) -> tuple[str, str]:
-    """A kind and an invented example, or "" and a number that is not personal data."""
-    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
-    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.randrange(2, 9)))
-    kind = rng.choice([*KINDS, "", ""])
-    if kind == "email":
-        return kind, f"{word()}{rng.choice(['.', '_', ''])}{rng.choice([word(), number(2)])}@{word()}.{rng.choice(['com', 'org', word()])}"
-    if kind == "ip":
-        return kind, ".".join(str(rng.randrange(256)) for _ in range(4))
-    if kind == "card":
-        start = number(15)
-        digits = next(start + d for d in "0123456789" if _luhn(start + d))
-        return kind, rng.choice([" ", "-", ""]).join(re.findall("....", digits))
-    if kind == "phone":
-        return kind, f"+{rng.randrange(1, 99)} ({number(3)}) {number(3)}-{number(4)}"
-    return "", rng.choice(
-        [
-            f"20{number(2)}-0{rng.randrange(1, 9)}-1{number(1)} 1{number(1)}:{number(2)}:{number(2)}",
-            number(rng.randrange(1, 14)), f"{number(2)}.{number(3)}", f"v{number(1)}.{number(1)}.{number(2)}",
-            f"{number(3)}, {number(3)}, {number(4)}", f"@{word()}", "".join(rng.choice("0123456789abcdef") for _ in range(32)), f"{number(4)} - {number(4)}",
-        ]
-    )
-
-
-def train(docs: DataFrame, text: str = "text", max_texts: int = 1000, n_windows: int = 3000, steps: int = 220) -> Tagger:
-    """Learns from the pattern spans of a bounded sample of texts.
+def examples(texts: list[str], n_windows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and tags of windows with data in them, or with text that only looks like data.
 
-    The sample has up to ``max_texts`` texts with a digit or an at sign, chosen by a hash, and
-    gives the contexts; in ``n_windows`` windows around their spans, half of the data is
-    respelled or replaced by invented examples and by numbers that are not personal data.
+    The data is what patterns find in ``texts``, or invented, and mostly in another spelling.
     """
-    near = F.regexp_extract(F.col(text), r"(?s).{0,200}[0-9@].{0,200}", 0).alias("near")
-    sample = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(text).alias("chosen_by"), near)
-    texts = [r.near for r in sample.orderBy("chosen_by", "near").limit(max_texts).collect()] or ["and so on "]
-    rng = random.Random(0)
+    rng = random.Random(seed)
     found = [(x, span) for x in texts for span in pattern_spans(x)]
     symbols, tags = np.zeros((n_windows, WINDOW), np.int64), np.zeros((n_windows, WINDOW), np.int64)
     for row in range(n_windows):
-        if found and rng.random() < 0.5:
+        if found and rng.random() < 0.3:
             context, (kind, start, end) = rng.choice(found)
-            data = context[start:end]
-            before, after = context[:start], context[end:]
+            before, data, after = context[:start], context[start:end], context[end:]
         else:
-            context, (kind, data) = rng.choice(texts), _made_examples(rng)
-            cut = rng.randrange(len(context) + 1)
-            before, after = re.sub("[0-9@+]", "", context[:cut]) + " ", " " + re.sub("[0-9@]", "", context[cut:])
-        if kind and rng.random() < 0.4:
-            data = _respelled(rng, kind, data)
+            context, kind = rng.choice(texts), rng.choice([*KINDS, "", ""])
+            cut = rng.choice([m.end() for m in re.finditer(r"\s", context)] or [0])
+            data = spellings.invented(rng, kind) if kind else spellings.look_alike(rng)
+            before, after = context[:cut], rng.choice([" ", " ", ". ", ", ", "\n"]) + context[cut:]
+        # Other numbers near by may be data that the patterns missed, so they don't teach what is none.
+        before, after = re.sub("[0-9@+]", "", before), re.sub("[0-9@+]", "", after)
+        if kind and rng.random() < 0.7:
+            data = spellings.respelled(rng, kind, data)
         lead = rng.randrange(WINDOW)
         before = before[-lead:] if lead else ""
         line = (before + data + after)[:WINDOW]
-        known = [s for s in pattern_spans(line) if s[2] <= len(before) or s[1] >= len(before) + len(data)]
         own = [(kind, len(before), min(len(line), len(before) + len(data)))] if kind else []
         symbols[row, : len(line)] = _symbols(line)
-        tags[row, : len(line)] = _tags(len(line), known + own)
-    tagger = Tagger.new(_N_SYMBOLS, 2 * len(KINDS) + 1)
-    tagger.fit(symbols, tags, steps)
+        tags[row, : len(line)] = _tags(len(line), own)
+    return symbols, tags
+
+
+def train(docs: DataFrame, text: str = "text", max_texts: int = 1000, n_windows: int = 8000, steps: int = 700) -> Tagger:
+    """Learns from the pattern spans of a bounded sample of texts.
+
+    The sample has up to ``max_texts`` different excerpts, chosen by a hash, so copies take one place.
+    It is turned into ``n_windows`` windows of labelled characters.
+    """
+    tagger = Tagger.new(30 + len(_SIGNS), 2 * len(KINDS) + 1)
+    tagger.fit(*examples(_excerpts(docs, text, max_texts) or ["and so on "], n_windows), steps, rows=32, rate=0.03)
     return tagger
 
 
-def _holds(kind: str, data: str) -> bool:
-    """Whether a tagged span can be what the tagger says; it must begin and end with the data itself."""
-    if kind == "email":
-        return re.fullmatch(r"[^\s@]+ ?@ ?[^\s@.]+(\.[^\s@.]+)+", data) is not None
+def _checked(kind: str, text: str, start: int, end: int) -> Span | None:
+    """The data of a kind in a tagged part of the text, or None if it can't be what the tagger says."""
+    if kind == "email":  # the tagger may miss a part of the name, which is a word like others
+        before = _NAME_BEFORE.search(text, max(0, start - WINDOW), start)
+        found = _SPELLED_EMAIL.search(text, before.start() if before else start, end)
+        return found and (kind, found.start(), found.end())
+    data = text[start:end]
+    start, end, data = start + len(data) - len(data.lstrip()), end - len(data) + len(data.rstrip()), data.strip()
     if kind == "ip":
-        return re.fullmatch(r"[0-9]+(\.[0-9]+){3}", data) is not None and _is_ip(data)
-    if kind == "card":
-        return re.fullmatch(r"[0-9][0-9 ./-]+[0-9]", data) is not None and _is_card(data)
-    return re.fullmatch(r"\+?\(?[0-9][0-9 ().-]+[0-9]", data) is not None and _is_phone(data) and re.search(r"[ ()-]", data) is not None
+        plain = _SPELLED_DOT.sub(".", data)
+        good = re.fullmatch(r"[0-9]+(\.[0-9]+){3}", plain) is not None and _is_ip(plain)
+    elif _GROUPED.fullmatch(data) is None:
+        good = False
+    elif kind == "card":
+        good = _is_card(data)
+    else:
+        good = 10 <= len(_digits(data)) <= 15 and not data.isdigit() and _DATE.search(data) is None
+    return (kind, start, end) if good else None
+
+
+def _decoded(text: str, scores: np.ndarray, tagger: Tagger) -> Iterator[Span]:
+    """The spans of the best tags of a stretch of text."""
+    tags = best_tags(scores, tagger.transitions)
+    inside = np.concatenate([[0], (tags + 1) // 2, [0]])
+    first = np.concatenate([[False], tags % 2 == 1, [True]])
+    edges = np.flatnonzero((inside[1:] != inside[:-1]) | first[1:])
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        if inside[a + 1]:
+            span = _checked(KINDS[inside[a + 1] - 1], text, a, b)
+            if span:
+                yield span
+
+
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """The parts of a text that can hold data, with a stride of text around them."""
+    parts: list[tuple[int, int]] = []
+    for mark in _MARK.finditer(text):
+        start = max(0, mark.start() // STRIDE - 1) * STRIDE
+        end = min(len(text), (mark.start() // STRIDE + 2) * STRIDE)
+        if parts and start <= parts[-1][1]:
+            parts[-1] = (parts[-1][0], end)
+        else:
+            parts.append((start, end))
+    return parts
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """The spans that the tagger finds in each text; those that fail the checks of their kind are left out."""
-    rows: list[np.ndarray] = []
-    stretches: list[tuple[int, int, list[int]]] = []  # text, first character, rows of its windows
-    for number, text in enumerate(texts):
-        wanted = sorted({k for m in _MARK.finditer(text) for k in (m.start() // STRIDE - 1, m.start() // STRIDE) if k >= 0})
-        symbols = _symbols(text) if wanted else None
-        for k in wanted:
-            window = np.zeros(WINDOW, np.int64)
-            part = symbols[k * STRIDE : k * STRIDE + WINDOW]
-            window[: len(part)] = part
-            if not stretches or stretches[-1][0] != number or stretches[-1][1] + len(stretches[-1][2]) * STRIDE != k * STRIDE:
-                stretches.append((number, k * STRIDE, []))
-            stretches[-1][2].append(len(rows))
-            rows.append(window)
     found: list[list[Span]] = [[] for _ in texts]
-    if not rows:
+    parts = [(number, start, text[start:end]) for number, text in enumerate(texts) for start, end in _stretches(text)]
+    if not parts:
         return found
-    scores = np.concatenate([tagger.emissions(np.array(rows[k : k + 2048])) for k in range(0, len(rows), 2048)])
-    for number, start, own in stretches:
-        text = texts[number]
-        total = np.zeros(((len(own) + 1) * STRIDE, scores.shape[2]))
-        seen = np.zeros(len(total))
-        for k, row in enumerate(own):
-            total[k * STRIDE : k * STRIDE + WINDOW] += scores[row]
-            seen[k * STRIDE : k * STRIDE + WINDOW] += 1
-        length = min(len(total), len(text) - start)
-        tags = best_tags((total / seen[:, None])[:length], tagger.transitions)
-        inside = np.concatenate([[0], (tags + 1) // 2, [0]])
-        first = np.concatenate([[False], tags % 2 == 1, [True]])
-        edges = np.flatnonzero((inside[1:] != inside[:-1]) | first[1:])
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if inside[a + 1]:
-                kind, data = KINDS[inside[a + 1] - 1], text[start + a : start + b]
-                a, b = a + len(data) - len(data.lstrip()), b - len(data) + len(data.rstrip())
-                if _holds(kind, data.strip()):
-                    found[number].append((kind, start + a, start + b))
+    first = np.cumsum([0, *(-(-len(part) // STRIDE) for _, _, part in parts)])
+    windows = np.zeros((first[-1], WINDOW), np.uint8)
+    for (_, _, part), a, b in zip(parts, first[:-1], first[1:], strict=True):
+        padded = np.zeros((b - a) * STRIDE + WINDOW, np.uint8)
+        padded[: len(part)] = _symbols(part)
+        windows[a:b] = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[: (b - a) * STRIDE : STRIDE]
+    scores = np.concatenate([tagger.emissions(windows[k : k + 1024]).astype(np.float32) for k in range(0, len(windows), 1024)])
+    later = np.setdiff1d(np.arange(len(windows)), first)  # windows that begin inside the one before
+    shared = WINDOW - STRIDE
+    scores[later, :shared] = (scores[later, :shared] + scores[later - 1, STRIDE:]) / 2
+    for (number, start, part), a, b in zip(parts, first[:-1], first[1:], strict=True):
+        own = scores[a:b, :STRIDE].reshape(-1, scores.shape[2])[: len(part)]
+        found[number] += [(kind, start + x, start + y) for kind, x, y in _decoded(part, own, tagger)]
     return found
 
 
@@ -244,11 +254,6 @@ def _written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def _with_marks(texts: pa.ChunkedArray) -> np.ndarray:
-    """Rows whose text has a digit or an at sign; only these can hold personal data."""
-    return np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False).to_numpy())
-
-
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **sample) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) for each row.
 
@@ -262,10 +267,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_blocks(batches, text, BLOCK_BYTES):
-            rows = _with_marks(table.column(text))
-            base, written = [[] for _ in range(table.num_rows)], [""] * table.num_rows
-            for row, (own, every) in zip(rows, all_spans(table.column(text).take(pa.array(rows)).to_pylist(), shared.value), strict=True):
-                base[row], written[row] = own, _written(every)
+            spans = all_spans(table.column(text).to_pylist(), shared.value)
+            base, written = [own for own, _ in spans], [_written(every) for _, every in spans]
             columns = {doc_id: table.column(doc_id)}
             for name, kind in zip(names, KINDS, strict=True):
                 columns[name] = pa.array([sum(s[0] == kind for s in own) for own in base], pa.int64())
@@ -298,11 +301,8 @@ def redact(docs: DataFrame, text: str = "text", n_chars: str = "n_chars", **samp
 
     def cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_blocks(batches, text, BLOCK_BYTES):
-            rows = _with_marks(table.column(text))
-            new: list[str | None] = [None] * table.num_rows
-            texts = table.column(text).take(pa.array(rows)).to_pylist()
-            for row, old, (_, spans) in zip(rows, texts, all_spans(texts, shared.value), strict=True):
-                new[row] = _redacted(old, spans) if spans else None
+            texts = table.column(text).to_pylist()
+            new = [_redacted(old, spans) if spans else None for old, (_, spans) in zip(texts, all_spans(texts, shared.value), strict=True)]
             yield from table.append_column(changed, pa.array(new, pa.string())).combine_chunks().to_batches()
 
     frame = docs.mapInArrow(cleaned, T.StructType([*docs.schema.fields, T.StructField(changed, T.StringType())]))

@@ -87,6 +87,33 @@ def docs(spark):
     return spark.createDataFrame([(*r, 5) for r in rows], "doc_id int, text string, n_chars int")
 
 
+#: None of these spellings is among those to learn from.
+NEW_SPELLINGS = {
+    "email": ["ann.lee {at} mail {dot} org", "tom <at> harbour <dot> com", "zoë.k@mail.example.com"],
+    "ip": ["10(.)20(.)30(.)44", "192{.}168{.}1{.}20"],
+    "card": ["4111-1111.1111-1111", "5555.5555-5555.4444"],
+    "phone": ["(212)555-1000", "(646)555.0199"],
+}
+
+
+def test_finds_spellings_that_it_has_not_learned(docs):
+    tagger, rng = pii.train(docs), random.Random(3)
+    words, numbers = ["the", "look", "at", "sea", "and", "año", "of", "boats"], ["in 2021", "12:30", "1,200", "v2.1.0", "2021-03-14"]
+    say = lambda *more: " ".join(rng.choice([*words, *more]) for _ in range(30))
+    for kind, written in NEW_SPELLINGS.items():
+        for data in written:
+            starts = [say() + " " for _ in range(60)]
+            found = pii.tagged_spans([f"{start}{data} {say()}" for start in starts], tagger)
+            hits = sum((kind, len(start), len(start) + len(data)) in spans for start, spans in zip(starts, found, strict=True))
+            assert hits >= 54, (data, hits)
+    assert sum(len(spans) for spans in pii.tagged_spans([say(*numbers) for _ in range(500)], tagger)) <= 5
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    rows = [("call +1 (212) 555-1000",)] * 300 + [(f"write to a{k}@b.co",) for k in range(20)] + [(None,), ("",), ("no data",)]
+    assert len(pii._excerpts(spark.createDataFrame(rows, "text string"), "text", 100)) == 22
+
+
 def test_finds_all_kinds_of_spelling(docs):
     found = {}
     for row in pii.find_personal_data(docs).collect():
@@ -105,7 +132,7 @@ def test_finds_all_kinds_of_spelling(docs):
 
 
 def test_redaction(docs):
-    clean = pii.redact(docs)
+    clean = pii.redact(docs, steps=20)
     assert clean.columns == docs.columns
     rows = {(r.doc_id, r.text): r.n_chars for r in clean.collect()}
     assert len(rows) == docs.count()
@@ -114,4 +141,4 @@ def test_redaction(docs):
 
 
 def test_empty_table(docs):
-    assert pii.find_personal_data(docs.limit(0)).count() == pii.redact(docs.limit(0)).count() == 0
+    assert pii.find_personal_data(docs.limit(0), steps=1).count() == pii.redact(docs.limit(0), steps=1).count() == 0
