@@ -37,6 +37,8 @@ _AT = r"(?: ?@ ?| ?[\[({<] ?(?:at|@) ?[\])}>] ?)"
 _DOT = r"(?: ?\. ?| ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
 _SPELLED_DOT = re.compile(_DOT, re.IGNORECASE)
 _SPELLED_EMAIL = re.compile(rf"[^\s@]+(?:{_AT}[\w-]+(?:{_DOT}[\w-]+)+| at [\w-]+(?: dot [\w-]+)+)", re.IGNORECASE)
+_SPELLED_IP = re.compile(rf"[0-9]+(?:{_DOT}[0-9]+){{3}}", re.IGNORECASE)
+_WORD_START, _WORD_END = re.compile(r"\S{1,40}\Z"), re.compile(r"\S{0,40}")
 _MARK = re.compile(r"[0-9@]|[\[({<] ?at ?[\])}>]| at (?=[\w-]+ dot )", re.IGNORECASE)
 _NAME_BEFORE = re.compile(r"[^\s@]+(?: ?[\[({<]?| )\Z")
 _DATE = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}([-./ ])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])")
@@ -174,22 +176,20 @@ def train(docs: DataFrame, text: str = "text", max_texts: int = 1000, n_windows:
 
 def _checked(kind: str, text: str, start: int, end: int) -> Span | None:
     """The data of a kind in a tagged part of the text, or None if it can't be what the tagger says."""
-    if kind == "email":  # the tagger may miss a part of the name, which is a word like others
-        before = _NAME_BEFORE.search(text, max(0, start - WINDOW), start)
-        found = _SPELLED_EMAIL.search(text, before.start() if before else start, end)
-        return found and (kind, found.start(), found.end())
-    data = text[start:end]
-    start, end, data = start + len(data) - len(data.lstrip()), end - len(data) + len(data.rstrip()), data.strip()
+    # The tagger may cut a word at either end, so whole words are searched.
+    before = (_NAME_BEFORE if kind == "email" else _WORD_START).search(text, max(0, start - WINDOW), start)
+    pattern = {"email": _SPELLED_EMAIL, "ip": _SPELLED_IP}.get(kind, _GROUPED)
+    found = pattern.search(text, before.start() if before else start, _WORD_END.match(text, end).end())
+    if found is None:
+        return None
+    data = found[0]
     if kind == "ip":
-        plain = _SPELLED_DOT.sub(".", data)
-        good = re.fullmatch(r"[0-9]+(\.[0-9]+){3}", plain) is not None and _is_ip(plain)
-    elif _GROUPED.fullmatch(data) is None:
-        good = False
-    elif kind == "card":
-        good = _is_card(data)
+        good = _is_ip(_SPELLED_DOT.sub(".", data))
+    elif kind == "card" or kind == "phone" and len(_digits(data)) > 15:  # too long for a phone number
+        kind, good = "card", _is_card(data)
     else:
-        good = 10 <= len(_digits(data)) <= 15 and not data.isdigit() and _DATE.search(data) is None
-    return (kind, start, end) if good else None
+        good = kind == "email" or 10 <= len(_digits(data)) <= 15 and not data.isdigit() and _DATE.search(data) is None
+    return (kind, found.start(), found.end()) if good else None
 
 
 def _decoded(text: str, scores: np.ndarray, tagger: Tagger) -> Iterator[Span]:
@@ -198,11 +198,13 @@ def _decoded(text: str, scores: np.ndarray, tagger: Tagger) -> Iterator[Span]:
     inside = np.concatenate([[0], (tags + 1) // 2, [0]])
     first = np.concatenate([[False], tags % 2 == 1, [True]])
     edges = np.flatnonzero((inside[1:] != inside[:-1]) | first[1:])
+    done = 0
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         if inside[a + 1]:
             span = _checked(KINDS[inside[a + 1] - 1], text, a, b)
-            if span:
+            if span and span[1] >= done:  # two parts of a word may lead to the same data
                 yield span
+                done = span[2]
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
