@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,23 +111,49 @@ def start_silence_alerts(
 
 # Repeated messages.
 
+_REPEAT_MICROS = REPEAT_HOURS * 3_600_000_000
+# Into how many shares messages are dealt out. Stored progress depends on it.
+_SHARES = 1024
+_MARKS = ["mark_1", "mark_2"]
+_REMEMBERED = np.dtype([(name, "i8") for name in (*_MARKS, "last")])
+
 
 def _unrepeated(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The rows of equal messages that no row kept before repeats; remembers only when the last was received."""
+    """The rows of a share of all messages that no row kept before repeats.
+
+    Remembers for each message, by its two marks, when the row kept last was received. Each pass over the rows
+    keeps the earliest one left of every message and drops those that it is repeated by.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
-    rows = pd.concat(frames).sort_values("received_at")
-    kept = []
-    for place, received_at in enumerate(rows["received_at"]):
-        if last is None or received_at - last > pd.Timedelta(hours=REPEAT_HOURS):
-            kept.append(place)
-            last = received_at
-    micros = last.value // 1000
-    state.update((micros,))
-    state.setTimeoutTimestamp(micros // 1000 + REPEAT_HOURS * 3_600_000 + 1)
-    yield rows.iloc[kept]
+    rows = pd.concat(frames).sort_values("micros")
+    known = np.frombuffer(state.get[0], _REMEMBERED) if state.exists else np.empty(0, _REMEMBERED)
+    marks = pd.concat([pd.DataFrame({m: known[m] for m in _MARKS}), rows[_MARKS]])
+    message = marks.groupby(_MARKS).ngroup().to_numpy()
+    _, place = np.unique(message, return_index=True)
+    last = np.full(len(place), -(2**62))
+    last[message[: len(known)]] = known["last"]
+    message, micros = message[len(known) :], rows["micros"].to_numpy()
+    kept, left = [], np.arange(len(rows))
+    while len(left := left[micros[left] - last[message[left]] > _REPEAT_MICROS]):
+        found, first = np.unique(message[left], return_index=True)
+        last[found] = micros[left[first]]
+        kept.append(left[first])
+
+    # No row from before the watermark will follow.
+    recent = last >= state.getCurrentWatermarkMs() * 1000 - _REPEAT_MICROS
+    if recent.any():
+        remembered = np.empty(recent.sum(), _REMEMBERED)
+        for m in _MARKS:
+            remembered[m] = marks[m].to_numpy()[place[recent]]
+        remembered["last"] = last[recent]
+        state.update((remembered.tobytes(),))
+        state.setTimeoutTimestamp(int(last.max() + _REPEAT_MICROS) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+    if kept:
+        yield rows.iloc[np.concatenate(kept)].drop(columns=[*_MARKS, "micros", "share"])
 
 
 def start_unrepeated_messages(
@@ -140,13 +167,20 @@ def start_unrepeated_messages(
 ) -> StreamingQuery:
     """Appends messages to the Parquet table ``table_path``, without those that repeat a kept one within 72 hours.
 
-    A repeat equals the kept message in all but the time of receipt. The state holds one time for each
-    message and drops it after 72 hours of received messages, so it does not grow with the table.
+    A repeat equals the kept message in all but the time of receipt. The state holds 128 bits of hash and one
+    time for each message and drops them after 72 hours of received messages, so it does not grow with the
+    table. Messages are dealt out to a fixed number of shares, as Python takes far longer to be called for
+    each message than to compare many at once.
     """
     messages = read_messages(spark, landing, max_files_per_trigger).withWatermark("received_at", _SLACK)
-    same = [c for c in messages.columns if c != "received_at"]
-    kept = messages.groupBy(*same).applyInPandasWithState(
-        _unrepeated, MESSAGE_SCHEMA, "last long", "append", GroupStateTimeout.EventTimeTimeout
+    # Hashes skip NULLs, so each value comes with whether it is one.
+    same = [value for c in messages.columns if c != "received_at" for value in (F.col(c).isNull(), F.col(c))]
+    marked = messages.withColumns(
+        {m: F.xxhash64(F.lit(i), *same) for i, m in enumerate(_MARKS)} | {"micros": F.unix_micros("received_at")}
+    )
+    shares = marked.withColumn("share", F.pmod(_MARKS[0], F.lit(_SHARES)))
+    kept = shares.groupBy("share").applyInPandasWithState(
+        _unrepeated, MESSAGE_SCHEMA, "remembered binary", "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = kept.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     return _trigger(writer.outputMode("append"), available_now, interval).start()

@@ -115,3 +115,17 @@ def test_repeats_are_dropped_for_three_days(spark):
         start_unrepeated_messages(spark, f"{folder}/landing", f"{folder}/kept", f"{folder}/checkpoint").awaitTermination()
         received = sorted((r.message_id, r.received_at) for r in spark.read.parquet(f"{folder}/kept").collect())
     assert received == [(1, at(0)), (1, at(96)), (1, at(100)), (2, at(0)), (2, at(200))]
+
+
+def test_remembered_messages_share_their_state(spark):
+    """Made-up messages: many different ones, of which each is sent again after a day and after four."""
+    folder = scratch_path(spark, "many-messages")
+    ids = range(3000)
+    for number, hours in enumerate((0, 24, 96)):
+        land(spark, folder, number, [(i, hours, None if i % 2 else "A", i // 2) for i in ids])
+        query = start_unrepeated_messages(spark, f"{folder}/landing", f"{folder}/kept", f"{folder}/checkpoint")
+        query.awaitTermination()
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert 0 < max(states) <= 1024
+    kept = spark.read.parquet(f"{folder}/kept")
+    assert sorted((r.message_id, r.received_at) for r in kept.collect()) == [(i, at(hours)) for i in ids for hours in (0, 96)]
