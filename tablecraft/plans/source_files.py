@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.operators import drop_columns, fill_nulls, rename_columns, select_columns, union_by_name
-from tablecraft.plans.aviation import curate_airports, curate_movements
-from tablecraft.plans.refresh import publish_lines, typed_listings
+from tablecraft.plans.aviation import curate_airports
+from tablecraft.plans.refresh import movements_by_day, publish_lines, typed_listings
 from tablecraft.plans.rentals import curate_rentals
 from tablecraft.sources import read_csv_lines, read_csv_strings, scan_table, whole_lines
 from tablecraft.sources.csv import BROKEN_LINE, LANDED_FILE
@@ -124,8 +124,8 @@ def load_source_movements(
     extracts = [read_named(spark, path, MOVEMENT_NAMES, sep) for path in movement_files]
     lines = drop_columns(union_by_name(*extracts), ["data_quality"])
     # The publisher leaves the count of a flight without passengers empty.
-    curate = lambda whole: curate_movements(fill_nulls(whole, {"passengers": "0"}))
-    publish_lines(lines, curate, movements_table, root, partition_by=("flight_date",))
+    curate = lambda whole: movements_by_day(fill_nulls(whole, {"passengers": "0"}))
+    publish_lines(lines, curate, movements_table, root)
     publish_lines(register, curate_airports, airports_table, root)
     return scan_table(spark, movements_table)
 

@@ -253,3 +253,21 @@ def test_daily_counts_stream_restarts_to_the_same_result(spark, work):
     start_daily_airport_counts(spark, landing, result, checkpoint, max_files_per_trigger=1).awaitTermination()
     got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in read_daily_airport_counts(spark, result).collect()}
     assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}
+
+
+def test_movements_are_published_without_gathering_days(spark, work):
+    """Two made-up reports with the same twenty days become two files, each sorted by day."""
+    for report in ("r1.csv", "r2.csv"):
+        lines = [LINES_A[0].replace("05/01/2022", f"{day:02d}/01/2022") for day in range(20, 0, -1)]
+        _write(os.path.join(work, "reports"), report, lines)
+    airports = _write(work, "airports.csv", ["AEP;" + ";".join(["x"] * 22)], header=";".join(aviation.RAW_AIRPORT_COLUMNS))
+    spark.sql("CREATE DATABASE IF NOT EXISTS tablecraft_tests")
+    name = "tablecraft_tests.ungathered"
+    refresh.refresh_aviation(spark, os.path.join(work, "reports"), airports, os.path.join(work, "t"), name, f"{name}_airports")
+    refresh_files = spark.table(name).inputFiles()
+    refresh.load_report_files(spark, os.path.join(work, "reports"), os.path.join(work, "t"), name)
+    for files in (refresh_files, spark.table(name).inputFiles()):
+        assert 1 <= len(files) <= 2
+    for file in refresh_files:
+        days = [r.flight_date for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert days == sorted(days) and len(set(days)) == 20
