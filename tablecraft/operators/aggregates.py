@@ -48,8 +48,12 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
-    """One row per distinct row (NULL equal to NULL) with the number of times it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    """One row per distinct row (NULL equal to NULL) with the number of times it occurs.
+
+    Equal rows are gathered before they are counted. Counting first, in the parts that are read, would hold nearly
+    every row of a part in memory, as most rows are distinct, and a part of a compressed file has many rows.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
 def approx_distinct_count(col: str, lg_k: int = DISTINCT_SKETCH_LG_K):

@@ -213,3 +213,14 @@ def test_small_aggregate_operators(spark):
     assert sorted(distinct_values(df, ["k"]).collect(), key=str) == sorted([("a",), (None,), ("b",)], key=str)
     assert sorted(r.v for r in filter_numeric_range(df, "v", 2, 4).collect()) == [3]
     assert sorted(r.v for r in filter_numeric_range(df, "v", low=4).collect()) == [5, 5]
+
+
+def test_copies_are_gathered_before_they_are_counted(spark, capsys):
+    rows = spark.range(100).select((F.col("id") % 60).alias("a"))
+    counted = count_copies(rows)
+    assert sorted(tuple(r) for r in counted.collect()) == [(i, 2 if i < 40 else 1) for i in range(60)]
+    capsys.readouterr()
+    count_copies(rows).explain()
+    # The plan is printed from the result down to its input.
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
