@@ -255,6 +255,21 @@ def test_daily_counts_stream_restarts_to_the_same_result(spark, work):
     assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}
 
 
+def test_daily_counts_need_no_running_state_and_count_a_repeated_batch_once(spark, work):
+    landing, result, checkpoint = (os.path.join(work, p) for p in ("landing", "counts", "ckpt"))
+    _write(landing, "a.csv", LINES_A, mtime=1_700_000_000)
+    _write(landing, "b.csv", LINES_B, mtime=1_700_000_100)
+    start_daily_airport_counts(spark, landing, result, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+    # As after a failure between writing the last batch and recording it.
+    os.remove(os.path.join(checkpoint, "commits", "1"))
+    os.remove(os.path.join(checkpoint, "commits", ".1.crc"))
+    start_daily_airport_counts(spark, landing, result, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(result).where("batch = 1").count() == 4
+    got = {(str(r.flight_date), r.airport, r.movement_type): r.movements for r in read_daily_airport_counts(spark, result).collect()}
+    assert got == {("2022-01-05", "AEP", "Despegue"): 3, ("2022-01-07", "AEP", "Despegue"): 1}
+
+
 def test_movements_are_published_without_gathering_days(spark, work):
     """Two made-up reports with the same twenty days become two files, each sorted by day."""
     for report in ("r1.csv", "r2.csv"):
