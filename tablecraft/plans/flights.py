fastest_connections: match changes by part of time instead of copying arrivals

Symptom: fastest_connections shuffled and sorted one copy of each arrival for every airport served from there.
Evidence: For 740,384 tower messages, 12.9 million copies were shuffled (180 of 288 MB), and the stage that sorted them took 40 of 60 task seconds.
Fix: Flights are merged by hour and by ever longer blocks of hours, and only the last start and the first landing of each part are joined.
Effect: at 1 GB of input CPU 1352 -> 441 s, shuffle 5.22 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.31 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 6596 -> 2817 s, shuffle 31.56 -> 8.90 GB, spill 14.08 -> 0.00 GB, read 2.72 -> 1.90 GB, longest task 102 -> 114 s, peak JVM execution memory of a task 1376 -> 436 MB; with hot keys, at 1 GB of input CPU 1029 -> 518 s, shuffle 4.46 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -17,6 +17,9 @@ LONGEST_FLIGHT_HOURS = 24
 CHANGE_MINUTES = 45
 LATE_MINUTES = 15
 
+# In microseconds: exact times, then hours and eight times as much each time. The last one covers all time.
+PART_LENGTHS = [1, *(3_600_000_000 * 8**k for k in range(6)), 2**62]
+
 
 def _minutes(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 60e6
@@ -75,34 +78,40 @@ def route_punctuality(flights: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(moves: DataFrame) -> DataFrame:
+    """Each row once per length of PART_LENGTHS: the ``part`` of time that ``at`` lies in, and the ``block`` of parts around it."""
+    places = [
+        F.struct(F.lit(level).alias("level"), F.expr(f"at div {length}").alias("part"), F.expr(f"at div {around}").alias("block"))
+        for level, (length, around) in enumerate(zip(PART_LENGTHS, PART_LENGTHS[1:]))
+    ]
+    return moves.select("*", F.inline(F.array(*places)))
+
+
 def fastest_connections(flights: DataFrame) -> DataFrame:
     """The shortest journey with one change per pair of airports, next to the fastest direct flight.
 
-    Every arrival at an airport looks up, for each airport served from there, the earliest landing of
-    the flights that it can still reach. These are sorted by day, so the traffic of a hub is not
-    sorted in one place, and the best of all later days is added.
+    Time is cut into hours, blocks of eight hours, blocks of eight of those, and so on. A change lies within
+    one hour, where its flights are compared by their exact times, or between two parts of exactly one
+    block. For the latter only the last start from each airport counts among the arrivals of a part, and only the
+    first landing at each airport among its departures. So arrivals aren't copied for each airport served from
+    there, and the traffic of a hub is spread over its hours and blocks.
     """
-    flown = flights.where("landed_at is not null and origin <> destination").select(
+    flown = flights.where("took_off_at is not null and landed_at is not null and origin <> destination").select(
         "origin", "destination", F.unix_micros("took_off_at").alias("off"), F.unix_micros("landed_at").alias("on")
     )
-    routes = flown.select(F.col("origin").alias("via"), F.col("destination").alias("to")).distinct()
-    ready = F.col("on") + CHANGE_MINUTES * 60_000_000
-    arrivals = flown.select(F.col("origin").alias("from"), F.col("destination").alias("via"), ready.alias("at"), F.col("off").alias("start"))
-    waiting = arrivals.join(routes, "via").where(F.col("from") != F.col("to"))
+    # The last moment at which an onward flight leaves too early.
+    missed = F.col("on") + CHANGE_MINUTES * 60_000_000 - 1
+    arrivals = flown.select(F.col("origin").alias("from"), F.col("destination").alias("via"), missed.alias("at"), F.col("off").alias("start"))
     onward = flown.select(F.col("origin").alias("via"), F.col("destination").alias("to"), F.col("off").alias("at"), F.col("on").alias("end"))
-    both = waiting.unionByName(onward, allowMissingColumns=True).withColumn("day", F.floor(F.col("at") / 86_400_000_000))
-
-    days = both.groupBy("via", "to", "day").agg(F.min("end").alias("end"))
-    later_days = Window.partitionBy("via", "to").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    later = days.select("via", "to", "day", F.min("end").over(later_days).alias("later"))
-    from_then = Window.partitionBy("via", "to", "day").orderBy(F.desc("at"), F.col("end").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    reached = both.withColumn("today", F.min("end").over(from_then)).join(later, ["via", "to", "day"])
-    length = F.least("today", "later") - F.col("start")
-    best = (
-        reached.where(F.col("from").isNotNull() & length.isNotNull())
-        .groupBy(F.col("from").alias("origin"), F.col("to").alias("destination"))
-        .agg(F.min(F.struct(length.alias("length"), "via")).alias("best"))
+
+    starts = _in_parts(arrivals).groupBy("from", "via", "level", "block", "part").agg(F.max("start").alias("start"))
+    ends = _in_parts(onward).groupBy("via", "to", "level", "block", F.col("part").alias("later_part")).agg(F.min("end").alias("end"))
+    journeys = starts.join(ends, ["via", "level", "block"]).where("part < later_part and from <> to")
+    # Lengths are compared per change first, because a minimum of numbers needs no sorting.
+    changes = journeys.groupBy(F.col("from").alias("origin"), "via", F.col("to").alias("destination")).agg(
+        F.min(F.col("end") - F.col("start")).alias("length")
     )
+    best = changes.groupBy("origin", "destination").agg(F.min(F.struct("length", "via")).alias("best"))
     direct = flown.groupBy("origin", "destination").agg((F.min(F.col("on") - F.col("off")) / 60e6).alias("direct_minutes"))
     return best.join(direct, ["origin", "destination"], "left").select(
         "origin", "destination", (F.col("best.length") / 60e6).alias("minutes"), "best.via", "direct_minutes"

@@ -101,3 +101,10 @@ def test_second_steps_work_on_aggregated_rows(spark, folder, capsys, job, operat
 def test_monthly_comparisons_read_movements_once(spark, folder, capsys, job):
     job(spark, folder).explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_connections_join_merged_flights(spark, folder, capsys):
+    """Both sides are merged by part of time before they meet; arrivals aren't copied and sorted for each destination."""
+    plan = _plan(jobs.fastest_connections(spark, folder), capsys)
+    assert "max(start" in plan and "min(end" in plan
+    assert "Window" not in plan

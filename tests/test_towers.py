@@ -70,6 +70,26 @@ def test_connections_equal_trying_every_pair(spark):
     assert found == {k: (pytest.approx(length.total_seconds() / 60), via) for k, (length, via) in best.items()}
 
 
+def test_changes_of_any_length(spark):
+    """Made-up flights: changes of exactly 45 minutes or a microsecond less, over hours, days, years and 1970, and rows with gaps."""
+    second, micro = dt.timedelta(seconds=1), dt.timedelta(microseconds=1)
+    gaps = [("A", None, START, START + second), (None, "B", START, START + second), ("A", "B", None, START), ("A", "B", START, None)]
+    waits = [0.75, 1, 7, 8, 9, 63, 65, 511, 600, 4000, 5000, 33000, 300000]
+    rows = list(gaps)
+    for start in (START, START + 59 * 60 * second, dt.datetime(1969, 12, 31, 22, 30), dt.datetime(1950, 1, 1)):
+        for i, wait in enumerate(waits):
+            a, b, c = (f"{x}{start.year}{start.minute}-{i}" for x in "ABC")
+            landed = start + dt.timedelta(hours=1)
+            leaves = landed + dt.timedelta(hours=wait)
+            rows += [(a, b, start, landed), (b, c, leaves, leaves + second), (b, c, landed + 2700 * second - micro, landed + 2701 * second)]
+    frame = spark.createDataFrame(rows, "origin string, destination string, took_off_at timestamp, landed_at timestamp")
+    found = {(r.origin, r.destination): r.minutes for r in fastest_connections(frame).collect()}
+    assert found == {
+        (f"A{key}-{i}", f"C{key}-{i}"): pytest.approx(60 + wait * 60 + 1 / 60, rel=1e-12)
+        for key in ("20220", "202259", "196930", "19500") for i, wait in enumerate(waits)
+    }
+
+
 def test_history_is_the_same_in_any_order(spark):
     register = spark.createDataFrame([("A", "first", "", "x")], "local_code string, name string, province string, traffic string")
     day = lambda n: dt.date(2022, 1, n)
